@@ -1,0 +1,24 @@
+"""Join helpers that decide broadcasts from measured sizes."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables bounded by the code domain (specialties x procedure codes) stay far below
+# this many rows; above it the join falls back to a shuffle join chosen by Spark.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialize a lookup table, count it, and mark it for broadcast only if it is small.
+
+    The table stays persisted for the join that reads it, so the count costs no extra scan.
+    Beyond ``max_rows`` the table is returned unmarked and adaptive execution picks a
+    shuffle join, splitting skewed partitions.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
