@@ -2,7 +2,7 @@
 
 Each job with a fixed result has a ``<job>.sql`` file beside this module: a final SELECT,
 optionally preceded by extra ``name AS (...)`` definitions.  ``statement`` prefixes the
-shared definitions of ``scope_tables.sql`` (scope FL, GA) to form one runnable statement
+shared definitions of ``scope_tables.sql`` and ``warehouse_views.sql`` (scope FL, GA) to form one runnable statement
 over views named after the data tables.  Columns a job leaves free (surrogate ids, build
 times) are absent from its statement.
 """
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED = "scope_tables"
+# Shared definitions prefixed to every statement: the scoped lines, dimensions and rules,
+# then the scoring views over the audited warehouse.
+SHARED = ("scope_tables", "warehouse_views")
 
 
 def _text(name: str) -> str:
@@ -21,13 +23,14 @@ def _text(name: str) -> str:
 def available() -> list[str]:
     files = resources.files("peerscope.plans").iterdir()
     names = sorted(f.name[:-4] for f in files if f.name.endswith(".sql"))
-    return [n for n in names if n != SHARED]
+    return [n for n in names if n not in SHARED]
 
 
 def statement(name: str) -> str:
     body = _text(name).strip()
-    shared = "\n".join(line for line in _text(SHARED).splitlines()
-                       if not line.startswith("--")).strip()
+    shared = ",\n".join(
+        "\n".join(line for line in _text(part).splitlines() if not line.startswith("--")).strip()
+        for part in SHARED)
     if body.upper().startswith("SELECT"):
         return f"WITH {shared}\n{body}"
     return f"WITH {shared},\n{body}"
