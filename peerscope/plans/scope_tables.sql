@@ -158,4 +158,14 @@ peer_variance AS (
     FROM provider_lines l
     JOIN dim_procedures d ON d.hcpcs_cd = l.hcpcs_cd
     JOIN peer_stats s ON s.rndrg_prvdr_type = l.rndrg_prvdr_type AND s.hcpcs_cd = l.hcpcs_cd
+),
+ranked_markup_anomalies AS (
+    SELECT row_number() OVER (ORDER BY provider_markup_ratio DESC, rndrg_npi ASC NULLS LAST,
+                                       hcpcs_cd ASC NULLS LAST, avg_srvc_smtd_chrg ASC NULLS LAST,
+                                       avg_medcr_alwd_amt ASC NULLS LAST) AS anomaly_rank, *
+    FROM markup_anomalies
+),
+top_anomalies AS (
+    SELECT anomaly_rank, count(*) OVER () AS anomaly_total, * EXCLUDE (anomaly_rank)
+    FROM ranked_markup_anomalies WHERE anomaly_rank <= 10
 )
