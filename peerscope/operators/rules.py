@@ -97,13 +97,15 @@ def em_upcoding(mix: DataFrame, providers: DataFrame,
 
 
 def peer_variance(lines: DataFrame, providers: DataFrame, procedures: DataFrame,
-                  stats: DataFrame, config: RuleConfig = RuleConfig()) -> DataFrame:
+                  stats: DataFrame, config: RuleConfig = RuleConfig(),
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """Every line scored against its peer group's mean allowed amount.
 
     Lines with NULL amounts are kept (their deltas are NULL and they score 0); a NULL
     specialty matches no peer group.  Both lookups are bounded by the code domain.
+    ``extra`` line columns are carried to the output.
     """
-    base = lines.select(NPI, HCPCS, "place_of_srvc", SRV, ALW, PAY)
+    base = lines.select(NPI, HCPCS, "place_of_srvc", SRV, ALW, PAY, *extra)
     joined = (with_providers(base, providers)
               .join(broadcast_if_small(procedures.select(HCPCS, "hcpcs_desc")), on=HCPCS)
               .join(broadcast_if_small(stats.select(*PEER_KEY, "peer_avg_allowed_amt",
@@ -127,4 +129,4 @@ def peer_variance(lines: DataFrame, providers: DataFrame, procedures: DataFrame,
         .alias("allowed_amt_pct_vs_peer"),
         round_half_up(ratio(F.col(PAY) - mean_pay, mean_pay) * 100, 2)
         .alias("payment_amt_pct_vs_peer"),
-        points.cast("int").alias("benchmark_variance_risk_points"))
+        points.cast("int").alias("benchmark_variance_risk_points"), *extra)
