@@ -27,7 +27,12 @@ def available() -> list[str]:
 
 
 def statement(name: str) -> str:
-    body = _text(name).strip()
+    return compose(_text(name))
+
+
+def compose(body_text: str) -> str:
+    """One runnable statement from a job's SELECT (with optional extra definitions)."""
+    body = body_text.strip()
     shared = ",\n".join(
         "\n".join(line for line in _text(part).splitlines() if not line.startswith("--")).strip()
         for part in SHARED)
