@@ -39,8 +39,18 @@ def metadata_path(target: str) -> str:
     return f"{target.rstrip('/')}/{METADATA}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_metadata(spark: SparkSession, target: str) -> DataFrame | None:
     """All finished runs' metadata rows (key, value, run_id), or None for a new target."""
+    if not path_exists(spark, metadata_path(target)):
+        return None
     try:
         return spark.read.parquet(metadata_path(target))
     except AnalysisException:
