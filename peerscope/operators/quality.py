@@ -168,9 +168,15 @@ def anomalies_without_benchmark(anomalies: DataFrame, benchmarks: DataFrame) ->
                           on=keys, how="left_anti")
 
 
-def fairness_verdict(w: Warehouse, config: RuleConfig = RuleConfig()) -> DataFrame:
-    """Passes when every eligible fact is benchmarked and every anomaly has a benchmark."""
-    anomalies = scoring_views(w, config)[VIEW_NAMES["markup"]]
+def fairness_verdict(w: Warehouse, config: RuleConfig = RuleConfig(),
+                     anomalies: DataFrame | None = None) -> DataFrame:
+    """Passes when every eligible fact is benchmarked and every anomaly has a benchmark.
+
+    ``anomalies`` defaults to the markup view over ``w``; passing anomalies scored earlier
+    (against another benchmark table) exposes groups whose benchmark has since gone.
+    """
+    if anomalies is None:
+        anomalies = scoring_views(w, config)[VIEW_NAMES["markup"]]
     gaps = anomalies_without_benchmark(anomalies, w.benchmarks).select(
         F.lit(1).alias("gap"), F.lit(0).alias("unmatched"))
     unmatched = peer_coverage(w).select(F.lit(0).alias("gap"), F.col("unmatched"))

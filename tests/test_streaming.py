@@ -2,6 +2,7 @@
 
 import os
 import time
+from collections import Counter
 
 from builders import raw_rows
 from peerscope.config import RuleConfig
@@ -57,10 +58,10 @@ def test_ingest_and_state_survive_a_restart(spark, scratch):
     every = raw_rows(spark, [r for d in deliveries for r in d])
     batch = standardize(resolve_headers(every, "provider_service_raw"), ("FL", "GA"))
     streamed = spark.read.parquet(f"{scratch}/lines")
-    assert sorted(map(tuple, streamed.select(*batch.columns).collect())) == \
-        sorted(map(tuple, batch.collect()))
+    assert Counter(map(tuple, streamed.select(*batch.columns).collect())) == \
+        Counter(map(tuple, batch.collect()))
 
     want = rules.em_upcoding(rules.em_mix(batch), star.dim_providers(batch), RuleConfig())
     got = st.current_upcoding(spark, f"{scratch}/state")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     assert got.count() == 4
