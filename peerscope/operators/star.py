@@ -22,6 +22,16 @@ FACT_MEASURES = ("place_of_srvc", "tot_benes", "tot_srvcs", "avg_srvc_smtd_chrg"
 FACT_COLUMNS = (NPI, HCPCS, ZIP, *FACT_MEASURES)
 
 
+def _variants(df: DataFrame, keys: list[str], attrs: tuple[str, ...]) -> DataFrame:
+    """Distinct (key, attributes) rows by a hash aggregate.
+
+    The row count is carried into the following min (as a last field that never decides,
+    the variants being distinct); an unused count would let the optimizer drop this step
+    as redundant, and the min would then sort every input row instead of the variants.
+    """
+    return df.groupBy(*keys, *attrs).agg(F.count(F.lit(1)).alias("_rows"))
+
+
 def smallest_tuple(key: str | list[str], attrs: tuple[str, ...], df: DataFrame) -> DataFrame:
     """One row per key holding the attribute tuple that is smallest field by field.
 
@@ -29,10 +39,11 @@ def smallest_tuple(key: str | list[str], attrs: tuple[str, ...], df: DataFrame)
     compare by code point.  Attributes always come together from one input row.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    variants = df.select(*keys, *attrs).distinct()
+    variants = _variants(df, keys, attrs)
     order = []
     for a in attrs:
         order += [F.col(a).isNull().alias(f"{a}__null"), F.col(a).alias(a)]
+    order.append(F.col("_rows"))
     best = variants.groupBy(*keys).agg(F.min(F.struct(*order)).alias("best"))
     return best.select(*keys, *[F.col(f"best.{a}").alias(a) for a in attrs])
 
@@ -44,15 +55,19 @@ def dim_providers(lines: DataFrame) -> DataFrame:
 
 def dim_procedures(lines: DataFrame) -> DataFrame:
     """One description per procedure code: the smallest, NULL only when all are NULL."""
-    return (lines.select(HCPCS, "hcpcs_desc").distinct()
-            .groupBy(HCPCS).agg(F.min("hcpcs_desc").alias("hcpcs_desc")))
+    best = (_variants(lines, [HCPCS], ("hcpcs_desc",))
+            .groupBy(HCPCS).agg(F.min(F.struct(F.col("hcpcs_desc").isNull().alias("null"),
+                                               "hcpcs_desc", "_rows")).alias("best")))
+    return best.select(HCPCS, F.col("best.hcpcs_desc").alias("hcpcs_desc"))
 
 
 def dim_geography(lines: DataFrame) -> DataFrame:
     """One state per five-digit ZIP: the smallest state among its lines."""
     state = "rndrg_prvdr_state_abrvtn"
-    return (lines.select(ZIP, state).distinct()
-            .groupBy(ZIP).agg(F.min(state).alias(state)))
+    best = (_variants(lines, [ZIP], (state,))
+            .groupBy(ZIP).agg(F.min(F.struct(F.col(state).isNull().alias("null"), state,
+                                             "_rows")).alias("best")))
+    return best.select(ZIP, F.col(f"best.{state}").alias(state))
 
 
 def fact_services(lines: DataFrame) -> DataFrame:
