@@ -71,8 +71,15 @@ def standardize(resolved: DataFrame, codes: tuple[str, ...], strict: bool = Fals
     """Standardized lines of a scope: cleaned, parsed, in scope and with all keys.
 
     Every kept input row gives one line; repeated rows and re-sent lines stay.  Strict
-    mode fails on the first malformed number of any row, kept or not.
+    mode fails on the first malformed number of any row, kept or not, so it filters only
+    after parsing.  In lenient mode the raw key and state columns are first required to be
+    non-NULL (implied by the cleaned-key filter); Parquet scans receive that predicate.
     """
+    if not strict:
+        present = F.lit(True)
+        for k in (*KEY_COLUMNS, STATE):
+            present = present & F.col(k).isNotNull()
+        resolved = resolved.where(present)
     rows = cleaned(resolved, strict)
     return rows.where(in_scope(codes) & has_keys()).select(*LINE_COLUMNS, *keep)
 

@@ -7,6 +7,7 @@ provider and benchmark tables as an earlier load stored them (``prior_providers`
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,5 +158,17 @@ def run_diagnostics(spark: SparkSession, w: q.Warehouse,
 
 
 def diagnostics_run(spark: SparkSession, root: str) -> DataFrame:
-    """One read-only audit run of the warehouse, as check rows."""
-    return run_diagnostics(spark, audited_warehouse(spark, root))
+    """One read-only audit run of the warehouse, as check rows.
+
+    The tables derived from the extracts are cached for the run, so the checks share one
+    standardization pass instead of repeating it; the cache is dropped afterwards.
+    """
+    w = audited_warehouse(spark, root)
+    derived = [w.facts.persist(StorageLevel.MEMORY_AND_DISK),
+               w.procedures.persist(StorageLevel.MEMORY_AND_DISK),
+               w.geography.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        return run_diagnostics(spark, w)
+    finally:
+        for df in derived:
+            df.unpersist()

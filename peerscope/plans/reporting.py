@@ -89,7 +89,8 @@ def write_memo_batch(spark: SparkSession, root: str, out: str, n: int = TOP_N,
     """
     when = run_time or dt.datetime.now()
     codes = parse_scope(scope)
-    top = top_anomalies(spark, root, n, scope)
+    # At most n rows; materialized once because four branches of the memo plan read them.
+    top = top_anomalies(spark, root, n, scope).checkpoint(eager=True)
     prov = _provenance(top, read_table(spark, root, NARRATIVES), use_external)
     docs = rp.memo_documents(top, rp.memo_fields(top, prov), prov, rp.memo_ids(top, codes, when),
                              when)
