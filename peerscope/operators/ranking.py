@@ -17,9 +17,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
     The sorted frame is checkpointed to the shared checkpoint folder so the partition
     counts and the numbered rows come from one materialization, also after an executor
-    is lost.
+    is lost.  A seeded random last sort key spreads rows that are equal in ``order`` over
+    several range partitions, so a large group of copies is not sorted by one task; such
+    rows are interchangeable, so their relative order does not matter.
     """
-    sorted_rows = (df.orderBy(*order)
+    sorted_rows = (df.orderBy(*order, F.rand(seed=17))
                    .withColumn("_pos", F.monotonically_increasing_id())
                    .withColumn("_part", F.spark_partition_id()))
     sorted_rows = sorted_rows.checkpoint(eager=True)
