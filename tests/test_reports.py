@@ -87,3 +87,40 @@ def test_no_anomalies_give_no_memos(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "out", "files")) or \
         os.listdir(os.path.join(scratch, "out", "files")) == []
     assert ScopeModel(spark, root).markup.count() == 0
+
+
+def test_audit_context_nests_every_ranked_anomaly(spark, sf001):
+    ranked = {r.anomaly_rank: r for r in reporting.ranked_markup_anomalies(spark, sf001).collect()}
+    contexts = reporting.audit_context(spark, sf001).collect()
+    assert len(contexts) == len(ranked)
+    for c in contexts:
+        r = ranked[c.anomaly_rank]
+        assert (c.provider.npi, c.provider.first_name, c.provider.last_name_or_org,
+                c.provider.specialty) == (r.rndrg_npi, r.rndrg_prvdr_first_name,
+                                          r.rndrg_prvdr_last_org_name, r.rndrg_prvdr_type)
+        assert c.procedure.hcpcs_code == r.hcpcs_cd
+        b = c.billing_metrics
+        assert (b.avg_submitted_charge_usd, b.avg_medicare_allowed_amt_usd,
+                b.provider_markup_ratio, b.peer_group_markup_baseline,
+                b.peer_group_size_service_lines) == (r.avg_srvc_smtd_chrg, r.avg_medcr_alwd_amt,
+                                                     r.provider_markup_ratio,
+                                                     r.peer_group_markup_baseline,
+                                                     r.peer_group_row_count)
+        assert c.risk_assessment.elasticity_risk_points == 35
+        assert c.risk_assessment.risk_tier in ("MEDIUM", "HIGH")
+
+
+def test_summaries_use_the_printed_formats(spark, sf001):
+    top = {r.anomaly_rank: r for r in reporting.top_anomalies(spark, sf001).collect()}
+    for s in reporting.anomaly_summaries(spark, sf001).collect():
+        t = top[s.anomaly_rank]
+        assert s.position_text == f"{t.anomaly_rank}/{t.anomaly_total}"
+        assert s.ratios_text == (f"Provider {t.provider_markup_ratio:.2f}x | Peer "
+                                 f"{t.peer_group_markup_baseline:.2f}x | Peer Rows "
+                                 f"{t.peer_group_row_count}")
+        assert s.amounts_text == (f"Submitted ${t.avg_srvc_smtd_chrg:,.2f} | Allowed "
+                                  f"${t.avg_medcr_alwd_amt:,.2f}")
+        name = " ".join(p for p in (t.rndrg_prvdr_first_name, t.rndrg_prvdr_last_org_name) if p)
+        assert s.provider_name == (name or None)
+        for part in (s.position_text, t.rndrg_npi, t.hcpcs_cd, s.ratios_text, s.amounts_text):
+            assert part in s.summary
