@@ -23,6 +23,7 @@ STORED_BENCHMARKS = "prior_benchmarks"
 
 
 def audited_warehouse(spark: SparkSession, root: str, scope: str | None = None) -> q.Warehouse:
+    """Current facts, procedures and ZIPs with the stored providers and benchmarks."""
     model = ScopeModel(spark, root, scope)
     return q.Warehouse(
         facts=model.facts,
