@@ -106,81 +106,63 @@ def without_stored_benchmark(anomalies: DataFrame, stored: DataFrame) -> DataFra
                           how="left_anti")
 
 
-def _tagged_counts(frames: dict[str, DataFrame], key: list[str]) -> DataFrame:
-    out = None
-    for tag, df in frames.items():
-        part = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).withColumn("tag", F.lit(tag))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _count_of(tag: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("tag") == tag, F.col("n"))), F.lit(0)).cast("bigint")
-
-
-def provider_risk_profile(markup: DataFrame, upcoding: DataFrame, variance: DataFrame,
-                          providers: DataFrame, upcoding_points: int = 30) -> DataFrame:
+def provider_risk_profile(scored: DataFrame, upcoding: DataFrame, providers: DataFrame,
+                          upcoding_points: int = 30) -> DataFrame:
     """Per provider hit by any rule: markup lines, upcoding points and variance lines by
-    score, and how many rules fired.  Points are never summed across rules."""
-    counts = _tagged_counts({
-        "markup": markup.select(NPI),
-        "upcoding": upcoding.select(NPI),
-        "v40": variance.where(F.col("benchmark_variance_risk_points") == 40).select(NPI),
-        "v20": variance.where(F.col("benchmark_variance_risk_points") == 20).select(NPI),
-    }, [NPI])
-    per = counts.groupBy(NPI).agg(_count_of("markup").alias("markup_lines"),
-                                  _count_of("upcoding").alias("upcoding_rows"),
-                                  _count_of("v40").alias("variance_40_lines"),
-                                  _count_of("v20").alias("variance_20_lines"))
-    points = F.when(F.col("upcoding_rows") > 0, F.lit(upcoding_points)).otherwise(F.lit(0))
-    hits = ((F.col("markup_lines") > 0).cast("int") + (F.col("upcoding_rows") > 0).cast("int")
-            + ((F.col("variance_40_lines") + F.col("variance_20_lines")) > 0).cast("int"))
-    return per.join(providers.select(*PROVIDER_COLUMNS), on=NPI).select(
-        NPI, "rndrg_prvdr_last_org_name", "rndrg_prvdr_first_name", SPECIALTY, "markup_lines",
-        points.cast("int").alias("upcoding_points"), "variance_40_lines", "variance_20_lines",
-        hits.cast("int").alias("rules_hit"))
-
-
-def specialty_risk_summary(lines_with_providers: DataFrame, markup: DataFrame,
-                           upcoding: DataFrame, variance: DataFrame) -> DataFrame:
+    score, and how many rules fired.  Points are never summed across rules.
+
+    ``scored`` is the per-line output of ``rules.scored_lines``.
+    """
+    per = scored.groupBy(NPI).agg(
+        F.count_if("markup_hit").alias("markup_lines"),
+        F.count_if(F.col("variance_points") == 40).alias("variance_40_lines"),
+        F.count_if(F.col("variance_points") == 20).alias("variance_20_lines"))
+    flagged = upcoding.select(NPI).distinct().withColumn("upcoded", F.lit(True))
+    hits = per.join(flagged, on=NPI, how="full")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("markup_lines", "variance_40_lines", "variance_20_lines")]
+    hits = hits.select(NPI, *counts, F.coalesce("upcoded", F.lit(False)).alias("upcoded"))
+    rules_hit = ((F.col("markup_lines") > 0).cast("int") + F.col("upcoded").cast("int")
+                 + ((F.col("variance_40_lines") + F.col("variance_20_lines")) > 0).cast("int"))
+    return (hits.where(rules_hit > 0)
+            .join(providers.select(*PROVIDER_COLUMNS), on=NPI)
+            .select(NPI, "rndrg_prvdr_last_org_name", "rndrg_prvdr_first_name", SPECIALTY,
+                    "markup_lines",
+                    F.when(F.col("upcoded"), F.lit(upcoding_points)).otherwise(F.lit(0))
+                    .cast("int").alias("upcoding_points"),
+                    "variance_40_lines", "variance_20_lines", rules_hit.cast("int")
+                    .alias("rules_hit")))
+
+
+def specialty_risk_summary(scored: DataFrame, upcoding: DataFrame) -> DataFrame:
     """Per provider specialty (NULL is its own row): providers, lines and rule hits."""
-    per_provider = lines_with_providers.groupBy(SPECIALTY, NPI).agg(
-        F.count(F.lit(1)).alias("n"))
-    base = per_provider.groupBy(SPECIALTY).agg(F.count(F.lit(1)).alias("providers"),
-                                               F.sum("n").cast("bigint").alias("lines"))
-    hits = _tagged_counts({
-        "markup": markup.select(SPECIALTY),
-        "upcoding": upcoding.select(SPECIALTY),
-        "variance": variance.where(F.col("benchmark_variance_risk_points") > 0).select(SPECIALTY),
-    }, [SPECIALTY]).groupBy(SPECIALTY).agg(_count_of("markup").alias("markup_lines"),
-                                            _count_of("upcoding").alias("upcoding_providers"),
-                                            _count_of("variance").alias("variance_lines"))
-    joined = base.join(hits, on=base[SPECIALTY].eqNullSafe(hits[SPECIALTY]), how="left")
+    per_provider = scored.groupBy(SPECIALTY, NPI).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("markup_hit").alias("m"),
+        F.count_if(F.col("variance_points") > 0).alias("v"))
+    base = per_provider.groupBy(SPECIALTY).agg(
+        F.count(F.lit(1)).alias("providers"), F.sum("n").cast("bigint").alias("lines"),
+        F.sum("m").cast("bigint").alias("markup_lines"),
+        F.sum("v").cast("bigint").alias("variance_lines"))
+    up = upcoding.groupBy(SPECIALTY).agg(F.count(F.lit(1)).alias("upcoding_providers"))
+    joined = base.join(up, on=base[SPECIALTY].eqNullSafe(up[SPECIALTY]), how="left")
     return joined.select(
-        base[SPECIALTY].alias(SPECIALTY), "providers", "lines",
-        F.coalesce("markup_lines", F.lit(0)).cast("bigint").alias("markup_lines"),
+        base[SPECIALTY].alias(SPECIALTY), "providers", "lines", "markup_lines",
         F.coalesce("upcoding_providers", F.lit(0)).cast("bigint").alias("upcoding_providers"),
-        F.coalesce("variance_lines", F.lit(0)).cast("bigint").alias("variance_lines"),
-        (F.coalesce("markup_lines", F.lit(0)) / F.col("lines") * 100).alias("markup_line_pct"))
+        "variance_lines", (F.col("markup_lines") / F.col("lines") * 100).alias("markup_line_pct"))
 
 
-def state_risk_summary(lines: DataFrame, markup: DataFrame, variance: DataFrame) -> DataFrame:
+def state_risk_summary(scored: DataFrame) -> DataFrame:
     """Per state of the scope: lines, providers, and lines meeting the markup rule and
-    each peer-variance score.  ``markup`` and ``variance`` carry the line's state."""
-    per_provider = lines.groupBy(STATE, NPI).agg(F.count(F.lit(1)).alias("n"))
-    base = per_provider.groupBy(STATE).agg(F.sum("n").cast("bigint").alias("lines"),
-                                           F.count(F.lit(1)).alias("providers"))
-    hits = _tagged_counts({
-        "markup": markup.select(STATE),
-        "v40": variance.where(F.col("benchmark_variance_risk_points") == 40).select(STATE),
-        "v20": variance.where(F.col("benchmark_variance_risk_points") == 20).select(STATE),
-    }, [STATE]).groupBy(STATE).agg(_count_of("markup").alias("markup_lines"),
-                                   _count_of("v40").alias("variance_40_lines"),
-                                   _count_of("v20").alias("variance_20_lines"))
-    return base.join(hits, on=STATE, how="left").select(
-        STATE, "lines", "providers",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-          for c in ("markup_lines", "variance_40_lines", "variance_20_lines")])
+    each peer-variance score.  ``scored`` carries each line's own state."""
+    per_provider = scored.groupBy(STATE, NPI).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("markup_hit").alias("m"),
+        F.count_if(F.col("variance_points") == 40).alias("v40"),
+        F.count_if(F.col("variance_points") == 20).alias("v20"))
+    return per_provider.groupBy(STATE).agg(
+        F.sum("n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("providers"),
+        F.sum("m").cast("bigint").alias("markup_lines"),
+        F.sum("v40").cast("bigint").alias("variance_40_lines"),
+        F.sum("v20").cast("bigint").alias("variance_20_lines"))
 
 
 def peer_group_size_buckets(benchmarks: DataFrame) -> DataFrame:

@@ -130,3 +130,37 @@ def peer_variance(lines: DataFrame, providers: DataFrame, procedures: DataFrame,
         round_half_up(ratio(F.col(PAY) - mean_pay, mean_pay) * 100, 2)
         .alias("payment_amt_pct_vs_peer"),
         points.cast("int").alias("benchmark_variance_risk_points"), *extra)
+
+
+def scored_lines(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,
+                 stats: DataFrame, config: RuleConfig = RuleConfig(),
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with its provider's attributes, whether it meets the markup rule and its
+    peer-variance points, from one line-to-provider join.
+
+    Jobs that summarize several rules read this instead of evaluating each rule on its
+    own, so the line set is shuffled once.  The baseline and peer-statistics lookups are
+    bounded by the code domain and joined by size-checked broadcasts.  ``markup_hit`` is
+    true exactly for the rows of ``markup_flags``; ``variance_points`` equals the points
+    ``peer_variance`` gives the line (0 when it has no peer group).
+    """
+    baseline = (benchmarks
+                .where(F.col("peer_avg_markup_ratio").isNotNull()
+                       & (F.col("peer_row_count") >= config.markup_min_peers))
+                .select(*PEER_KEY, F.col("peer_avg_markup_ratio").alias("_baseline")))
+    peers = stats.select(*PEER_KEY, F.col("peer_avg_allowed_amt").alias("_mean"),
+                         F.col("peer_group_row_count").alias("_peers"))
+    base = lines.select(NPI, HCPCS, SUB, ALW, *extra)
+    joined = (with_providers(base, providers)
+              .join(broadcast_if_small(baseline), on=list(PEER_KEY), how="left")
+              .join(broadcast_if_small(peers), on=list(PEER_KEY), how="left"))
+    hit = F.coalesce(markup_eligible()
+                     & (ratio(SUB, ALW) > F.col("_baseline") * config.markup_factor),
+                     F.lit(False))
+    v = ratio(F.col(ALW) - F.col("_mean"), F.col("_mean"))
+    eligible = (F.col("_peers") >= config.variance_min_peers) & (F.col("_mean") > 0)
+    points = (F.when(eligible & (v >= config.variance_high), F.lit(config.variance_high_points))
+              .when(eligible & (v >= config.variance_mid), F.lit(config.variance_mid_points))
+              .otherwise(F.lit(0)))
+    return joined.select(NPI, *PROVIDER_ATTRS, HCPCS, *extra, hit.alias("markup_hit"),
+                         points.cast("int").alias("variance_points"))

@@ -76,27 +76,27 @@ def per_state_markup_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return rules.markup_flags(lines, providers, bench, keys=BY_STATE)
 
 
+def _scored(m: ScopeModel, extra: tuple[str, ...] = ()) -> DataFrame:
+    return rules.scored_lines(m.lines, m.providers, m.benchmarks, m.peer_stats, m.config, extra)
+
+
 def provider_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per provider hit by any rule, the rules' hits side by side."""
     m = ScopeModel(spark, root)
-    return pf.provider_risk_profile(m.markup, m.upcoding, m.variance, m.providers,
+    return pf.provider_risk_profile(_scored(m), m.upcoding, m.providers,
                                     m.config.upcoding_points)
 
 
 def specialty_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per provider specialty: providers, lines and rule hits."""
     m = ScopeModel(spark, root)
-    return pf.specialty_risk_summary(rules.with_providers(m.lines, m.providers), m.markup,
-                                     m.upcoding, m.variance)
+    return pf.specialty_risk_summary(_scored(m), m.upcoding)
 
 
 def state_risk_summary(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Per state of a multi-state scope: lines, providers and rule hits."""
     m = ScopeModel(spark, root, scope)
-    markup = rules.markup_flags(m.lines, m.providers, m.benchmarks, m.config, extra=(STATE,))
-    variance = rules.peer_variance(m.lines, m.providers, m.procedures, m.peer_stats, m.config,
-                                   extra=(STATE,))
-    return pf.state_risk_summary(m.lines, markup, variance)
+    return pf.state_risk_summary(_scored(m, (STATE,)))
 
 
 def peer_group_size_buckets(spark: SparkSession, root: str) -> DataFrame:
