@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerscope.operators import benchmarks as bm
 from peerscope.operators import profiling as pf
 from peerscope.operators import rules, star
-from peerscope.operators.scope import STATE_CODE, parse_scope
+from peerscope.operators.scope import STATE_CODE
 from peerscope.operators.standardize import (LINE_COLUMNS, STATE, cleaned, has_keys,
                                              malformed_in_row, rejected_rows as reject)
 from peerscope.plans.core import ScopeModel

@@ -8,7 +8,6 @@ number parsing unless a keyword says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerscope.config import RuleConfig
 from peerscope.operators import standardize as std

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from peerscope.config import RuleConfig
 from peerscope.operators import benchmarks as bm
-from peerscope.operators import legacy, quality, rules, star
+from peerscope.operators import legacy, quality, star
 from peerscope.operators.scope import ScopeError, SCOPE_KEY, parse_scope, requested_text
 from peerscope.operators.scope import scope_guard as guard_frame
 from peerscope.operators.scope import scope_tag
-from peerscope.operators.standardize import LINE_COLUMNS, standardize
+from peerscope.operators.standardize import standardize
 from peerscope.plans.core import ScopeModel
 from peerscope.session import new_work_folder
 from peerscope.sources import warehouse_store as store
