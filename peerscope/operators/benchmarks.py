@@ -3,10 +3,12 @@
 A peer group pools every line with the same specialty and code across states and places
 of service.  Means are unweighted by volume and counts are of lines, repeats included.
 
-Lines are first reduced per (NPI, code), which a provider bills many times, into exact
-decimal partial sums.  Only these partials are joined to the provider dimension and
-regrouped by peer key, so the full line set is never shuffled for a benchmark, and a
-heavily skewed peer group is combined map-side before its single reduce.
+Provider-keyed groups take one join of the eligible lines (only the columns the measures
+need) to the provider dimension's specialty on NPI, then one aggregate by peer key.  The
+aggregate combines exact decimal partial sums map-side, so only one small row per group
+and task is shuffled even for a peer group holding a large share of the lines; a hot NPI
+in the join is split by adaptive execution.  (A line rarely shares its NPI and code with
+many others, so reducing per (NPI, code) first would shuffle the lines twice.)
 """
 
 from __future__ import annotations
@@ -41,22 +43,15 @@ def variance_eligible() -> Column:
     return F.col(ALW).isNotNull() & F.col(PAY).isNotNull() & F.col(SRV).isNotNull()
 
 
-def _markup_partials(lines: DataFrame, keys: list[str]) -> DataFrame:
-    return (lines.where(markup_eligible())
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(as_exact(SUB)).alias("s_sub"),
-                 F.sum(as_exact(ALW)).alias("s_alw"),
-                 F.sum(as_exact(PAY)).alias("s_pay"),
-                 F.count(PAY).alias("n_pay"),
-                 F.sum(as_exact(ratio(SUB, ALW))).alias("s_ratio")))
-
-
-def _markup_measures(partials: DataFrame, keys: list[str]) -> DataFrame:
-    grouped = partials.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.sum("s_sub").alias("s_sub"), F.sum("s_alw").alias("s_alw"),
-        F.sum("s_pay").alias("s_pay"), F.sum("n_pay").alias("n_pay"),
-        F.sum("s_ratio").alias("s_ratio"))
+def _markup_measures(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Benchmark measures of markup-eligible ``lines`` grouped by ``keys``."""
+    grouped = (lines.where(markup_eligible()).groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(as_exact(SUB)).alias("s_sub"),
+                    F.sum(as_exact(ALW)).alias("s_alw"),
+                    F.sum(as_exact(PAY)).alias("s_pay"),
+                    F.count(PAY).alias("n_pay"),
+                    F.sum(as_exact(ratio(SUB, ALW))).alias("s_ratio")))
     return grouped.select(
         *keys,
         round_half_up(mean_of(F.col("s_sub"), F.col("n")), 4).alias("peer_avg_submitted_charge"),
@@ -72,8 +67,7 @@ def specialty_of(providers: DataFrame, keys: tuple[str, ...] = (NPI,)) -> DataFr
 
 def benchmarks_by_line(lines: DataFrame) -> DataFrame:
     """Benchmarks keyed by each line's own specialty (lines with a NULL one are skipped)."""
-    eligible = lines.where(F.col(SPECIALTY).isNotNull())
-    return _markup_measures(_markup_partials(eligible, list(PEER_KEY)), list(PEER_KEY))
+    return _markup_measures(lines.where(F.col(SPECIALTY).isNotNull()), list(PEER_KEY))
 
 
 def benchmarks_by_provider(lines: DataFrame, providers: DataFrame,
@@ -84,8 +78,8 @@ def benchmarks_by_provider(lines: DataFrame, providers: DataFrame,
     several independent scopes are computed in one pass.
     """
     part = list(partition)
-    partials = _markup_partials(lines, part + [NPI, HCPCS])
-    joined = (partials.join(specialty_of(providers, (*part, NPI)), on=part + [NPI])
+    eligible = lines.where(markup_eligible()).select(*part, NPI, HCPCS, SUB, ALW, PAY)
+    joined = (eligible.join(specialty_of(providers, (*part, NPI)), on=part + [NPI])
               .where(F.col(SPECIALTY).isNotNull()))
     return _markup_measures(joined, part + list(PEER_KEY))
 
@@ -93,14 +87,11 @@ def benchmarks_by_provider(lines: DataFrame, providers: DataFrame,
 def peer_stats(lines: DataFrame, providers: DataFrame) -> DataFrame:
     """Unrounded means of allowed, payment and services per peer group (NULL specialty is
     a group of its own) over variance-eligible lines, with the line count."""
-    partials = (lines.where(variance_eligible())
-                .groupBy(NPI, HCPCS)
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(as_exact(ALW)).alias("s_alw"),
-                     F.sum(as_exact(PAY)).alias("s_pay"), F.sum(as_exact(SRV)).alias("s_srv")))
-    grouped = (partials.join(specialty_of(providers), on=NPI)
+    eligible = lines.where(variance_eligible()).select(NPI, HCPCS, ALW, PAY, SRV)
+    grouped = (eligible.join(specialty_of(providers), on=NPI)
                .groupBy(*PEER_KEY)
-               .agg(F.sum("n").alias("n"), F.sum("s_alw").alias("s_alw"),
-                    F.sum("s_pay").alias("s_pay"), F.sum("s_srv").alias("s_srv")))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(as_exact(ALW)).alias("s_alw"),
+                    F.sum(as_exact(PAY)).alias("s_pay"), F.sum(as_exact(SRV)).alias("s_srv")))
     return grouped.select(
         *PEER_KEY,
         mean_of(F.col("s_alw"), F.col("n")).alias("peer_avg_allowed_amt"),
