@@ -7,10 +7,10 @@ so a key holding a large share of rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerscope.functions.numeric import ratio
+from peerscope.functions.numeric import as_exact, mean_of, ratio, round_half_up
 from peerscope.operators.benchmarks import (ALW, BENCHMARK_MEASURES, PEER_KEY, SPECIALTY, SUB,
                                             markup_eligible)
 from peerscope.operators.joins import broadcast_if_small
@@ -201,3 +201,31 @@ def approx_distinct_providers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Lines per code (exact) and a HyperLogLog estimate of distinct NPIs billing it."""
     return lines.groupBy(HCPCS).agg(F.count(F.lit(1)).alias("lines"),
                                     F.approx_count_distinct(NPI, rsd).alias("providers_estimate"))
+
+
+def provider_markup_trend(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Per (NPI, code) and delivered file, in arrival order: the mean markup ratio of the
+    file's eligible lines and its change from the same provider and code's previous
+    delivery.
+
+    Lines are first aggregated per (NPI, code, file); the window then runs within one
+    (NPI, code) over at most one row per delivered file.
+    """
+    per_file = (lines.where(markup_eligible())
+                .groupBy(NPI, HCPCS, "src_file")
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.sum(as_exact(ratio(SUB, ALW))).alias("s_ratio")))
+    landed = broadcast_if_small(landing_files.select(F.col("file_path").alias("src_file"),
+                                                     "received_at").distinct())
+    per_file = per_file.join(landed, on="src_file", how="left")
+    mean_ratio = round_half_up(mean_of(F.col("s_ratio"), F.col("lines")), 6)
+    order = Window.partitionBy(NPI, HCPCS).orderBy(F.asc_nulls_first("received_at"),
+                                                   F.asc("src_file"))
+    previous = F.lag("mean_markup_ratio").over(order)
+    return (per_file.select(NPI, HCPCS, "src_file", "received_at", "lines",
+                            mean_ratio.alias("mean_markup_ratio"))
+            .select(NPI, HCPCS, "src_file", "received_at",
+                    F.row_number().over(order).cast("int").alias("delivery_seq"),
+                    F.col("lines").cast("bigint").alias("lines"), "mean_markup_ratio",
+                    previous.alias("previous_markup_ratio"),
+                    (F.col("mean_markup_ratio") - previous).alias("markup_change")))

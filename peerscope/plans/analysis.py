@@ -147,3 +147,10 @@ def approx_peer_markup_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_providers_by_code(spark: SparkSession, root: str) -> DataFrame:
     """Lines per code and an estimate of distinct providers billing it."""
     return pf.approx_distinct_providers(ScopeModel(spark, root).lines)
+
+
+def provider_markup_trend(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
+    """Per provider and code, the mean markup of each delivered file in arrival order and
+    its change from the previous delivery."""
+    return pf.provider_markup_trend(ScopeModel(spark, root, scope).lines,
+                                    read_table(spark, root, "landing_files"))
