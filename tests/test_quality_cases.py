@@ -55,3 +55,23 @@ def test_constraint_audit_counts_duplicates_and_foreign_keys(spark):
     assert got["fact_fk_provider"] == 0
     assert got["numeric_tot_benes"] == 1
     assert len(got) == 12
+
+
+def test_diagnostics_isolate_a_failing_check(spark):
+    from peerscope.plans.audit import run_diagnostics
+    w = warehouse(spark, [dict(npi="1000000001"), dict(npi="1000000002")])
+    # A benchmark table without its key columns: the checks that read it cannot run.
+    broken = q.Warehouse(w.facts, w.providers, w.procedures, w.geography,
+                         w.benchmarks.select("peer_row_count"))
+    rows = run_diagnostics(spark, broken).collect()
+    by_check = {}
+    for r in rows:
+        by_check.setdefault(r.check, []).append(r)
+    assert [(r.subject, r.status) for r in by_check["peer_coverage"]] == [("*", "ERROR")]
+    assert [(r.subject, r.status) for r in by_check["fairness"]] == [("*", "ERROR")]
+    assert {r.subject for r in by_check["table_rows"]} == {
+        "fact_provider_services", "dim_providers", "dim_procedures", "dim_geography",
+        "dim_benchmarks"}
+    integrity = {r.subject: (r.value, r.status) for r in by_check["join_integrity"]}
+    assert integrity == {"total_facts": ("2", "OK"), "orphan_facts": ("0", "OK"),
+                         "orphan_pct": ("0.00", "OK")}
