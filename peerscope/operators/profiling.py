@@ -229,3 +229,22 @@ def provider_markup_trend(lines: DataFrame, landing_files: DataFrame) -> DataFra
                     F.col("lines").cast("bigint").alias("lines"), "mean_markup_ratio",
                     previous.alias("previous_markup_ratio"),
                     (F.col("mean_markup_ratio") - previous).alias("markup_change")))
+
+
+def scope_comparison(pooled: DataFrame, single_state: DataFrame) -> DataFrame:
+    """Per (NPI, code) flagged in either scoping: markup-flagged lines when peers are pooled
+    over the whole scope and when each line is scored within its own state only.
+
+    ``pooled`` holds markup flags of the multi-state scope, ``single_state`` those of the
+    single-state scopes restricted to the same states.
+    """
+    key = [NPI, HCPCS]
+    both = (pooled.select(*key, F.lit(1).alias("p"), F.lit(0).alias("s"))
+            .unionByName(single_state.select(*key, F.lit(0).alias("p"), F.lit(1).alias("s"))))
+    counts = both.groupBy(*key).agg(F.sum("p").cast("bigint").alias("pooled_lines"),
+                                    F.sum("s").cast("bigint").alias("single_state_lines"))
+    status = (F.when((F.col("pooled_lines") > 0) & (F.col("single_state_lines") > 0),
+                     F.lit("both"))
+              .when(F.col("pooled_lines") > 0, F.lit("pooled_only"))
+              .otherwise(F.lit("single_state_only")))
+    return counts.select(*key, "pooled_lines", "single_state_lines", status.alias("status"))

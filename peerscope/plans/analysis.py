@@ -154,3 +154,12 @@ def provider_markup_trend(spark: SparkSession, root: str, scope: str | None = No
     its change from the previous delivery."""
     return pf.provider_markup_trend(ScopeModel(spark, root, scope).lines,
                                     read_table(spark, root, "landing_files"))
+
+
+def scope_comparison(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
+    """Markup flags of each (NPI, code) with peers pooled over the scope against flags with
+    each state scored alone, showing which flags depend on pooling states."""
+    m = ScopeModel(spark, root, scope)
+    single = per_state_markup_anomalies(spark, root).where(
+        F.col(STATE).isin(list(m.codes)))
+    return pf.scope_comparison(m.markup, single)
