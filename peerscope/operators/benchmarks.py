@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.functions.numeric import as_exact, mean_of, ratio, round_half_up
+from peerscope.operators.joins import PROVIDER_BROADCAST_ROWS, broadcast_if_small
 from peerscope.operators.star import HCPCS, NPI
 
 SPECIALTY = "rndrg_prvdr_type"
@@ -62,7 +63,8 @@ def _markup_measures(lines: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def specialty_of(providers: DataFrame, keys: tuple[str, ...] = (NPI,)) -> DataFrame:
-    return providers.select(*keys, SPECIALTY)
+    """The provider dimension's specialty by key, broadcast when its count is small."""
+    return broadcast_if_small(providers, PROVIDER_BROADCAST_ROWS, [*keys, SPECIALTY])
 
 
 def benchmarks_by_line(lines: DataFrame) -> DataFrame:

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 # Lookup tables bounded by the code domain (specialties x procedure codes) stay far below
 # this many rows; above it the join falls back to a shuffle join chosen by Spark.
 BROADCAST_ROW_LIMIT = 1_000_000
+# The provider dimension grows with the data (one row per NPI, five short strings); below
+# this many rows it is broadcast, above it the lines are shuffled to meet it.
+PROVIDER_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       columns: list[str] | None = None) -> DataFrame:
     """Materialize a lookup table, count it, and mark it for broadcast only if it is small.
 
-    The table stays persisted for the join that reads it, so the count costs no extra scan.
-    Beyond ``max_rows`` the table is returned unmarked and adaptive execution picks a
-    shuffle join, splitting skewed partitions.
+    The table stays persisted for the join that reads it, so the count costs no extra scan;
+    ``columns`` selects the part a join needs from the one cached table.  Beyond
+    ``max_rows`` the table is returned unmarked and adaptive execution picks a shuffle
+    join, splitting skewed partitions.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
+    small = kept.count() <= max_rows
+    side = kept.select(*columns) if columns else kept
+    return F.broadcast(side) if small else side

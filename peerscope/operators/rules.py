@@ -12,7 +12,7 @@ from peerscope.config import EM_CODES, EM_TOP_CODE, RuleConfig
 from peerscope.functions.numeric import as_exact, ratio, round_half_up
 from peerscope.operators.benchmarks import (ALW, PAY, PEER_KEY, SPECIALTY, SRV, SUB,
                                             markup_eligible)
-from peerscope.operators.joins import broadcast_if_small
+from peerscope.operators.joins import PROVIDER_BROADCAST_ROWS, broadcast_if_small
 from peerscope.operators.star import HCPCS, NPI, PROVIDER_ATTRS, PROVIDER_COLUMNS
 
 MARKUP_COLUMNS = (NPI, "rndrg_prvdr_last_org_name", "rndrg_prvdr_first_name", SPECIALTY, HCPCS,
@@ -34,11 +34,13 @@ def with_providers(lines: DataFrame, providers: DataFrame,
     """Lines carrying their provider dimension's attributes instead of their own.
 
     Inner join on NPI: a line whose provider is missing from the dimension drops out.
-    The provider side grows with the data, so Spark chooses the join strategy; adaptive
-    execution broadcasts it when small and splits a hot NPI's partition otherwise.
+    The provider side grows with the data, so it is counted first: below
+    ``PROVIDER_BROADCAST_ROWS`` it is broadcast and the lines are not shuffled; above it
+    the lines are shuffled by NPI and adaptive execution splits a hot NPI's partition.
     """
     own = [c for c in lines.columns if c not in PROVIDER_ATTRS]
-    return lines.select(*own).join(providers.select(*keys, *PROVIDER_ATTRS), on=list(keys))
+    side = broadcast_if_small(providers, PROVIDER_BROADCAST_ROWS, [*keys, *PROVIDER_ATTRS])
+    return lines.select(*own).join(side, on=list(keys))
 
 
 def markup_flags(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,
