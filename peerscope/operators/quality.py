@@ -16,7 +16,7 @@ from peerscope.functions.numeric import ratio, round_half_up
 from peerscope.functions.text import double_text
 from peerscope.operators import benchmarks as bm
 from peerscope.operators import rules
-from peerscope.operators.joins import broadcast_if_small
+from peerscope.operators.joins import PROVIDER_BROADCAST_ROWS, broadcast_if_small
 from peerscope.operators.star import FACT_COLUMNS, HCPCS, NPI, ZIP
 
 VIEW_NAMES = {
@@ -122,7 +122,7 @@ def _with_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
 
 def join_integrity(w: Warehouse) -> DataFrame:
     """Total facts, facts without a provider, their percentage and a warning flag."""
-    known = _with_flag(w.providers, [NPI], "known")
+    known = broadcast_if_small(_with_flag(w.providers, [NPI], "known"), PROVIDER_BROADCAST_ROWS)
     summary = (w.facts.select(NPI).join(known, on=NPI, how="left")
                .agg(F.count(F.lit(1)).alias("total_facts"),
                     F.count_if(F.col("known").isNull()).alias("orphan_facts")))
@@ -134,7 +134,8 @@ def join_integrity(w: Warehouse) -> DataFrame:
 
 def orphan_facts(w: Warehouse) -> DataFrame:
     """Facts whose NPI is absent from the provider dimension, repeats kept."""
-    return w.facts.join(w.providers.select(NPI), on=NPI, how="left_anti").select(*FACT_COLUMNS)
+    keys = broadcast_if_small(w.providers.select(NPI).distinct(), PROVIDER_BROADCAST_ROWS)
+    return w.facts.join(keys, on=NPI, how="left_anti").select(*FACT_COLUMNS)
 
 
 def benchmark_presence(benchmarks: DataFrame) -> DataFrame:
@@ -205,7 +206,8 @@ def constraint_audit(w: Warehouse, malformed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col(HCPCS).isNull(), F.col("count"))), F.lit(0))
         .cast("bigint").alias("benchmarks_hcpcs_null"))
     facts = (w.facts.select(NPI, HCPCS, ZIP)
-             .join(_with_flag(w.providers, [NPI], "has_provider"), on=NPI, how="left")
+             .join(broadcast_if_small(_with_flag(w.providers, [NPI], "has_provider"),
+                                      PROVIDER_BROADCAST_ROWS), on=NPI, how="left")
              .join(broadcast_if_small(_with_flag(w.procedures, [HCPCS], "has_procedure")),
                    on=HCPCS, how="left")
              .join(broadcast_if_small(_with_flag(w.geography, [ZIP], "has_zip")), on=ZIP,
