@@ -6,6 +6,7 @@ from collections import Counter
 
 from builders import raw_rows
 from peerscope.config import RuleConfig
+from peerscope.operators import benchmarks as bm
 from peerscope.operators import rules, star
 from peerscope.operators.standardize import standardize
 from peerscope.sources.extracts import resolve_headers
@@ -65,3 +66,32 @@ def test_ingest_and_state_survive_a_restart(spark, scratch):
     got = st.current_upcoding(spark, f"{scratch}/state")
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     assert got.count() == 4
+
+
+def test_markup_flags_stream_emits_each_flag_once_across_restarts(spark, scratch):
+    landing = f"{scratch}/landing/provider_service_raw"
+    peers = [dict(npi=f"10000000{i:02d}", sub="200.50", alw="100.25", file="f0")
+             for i in range(9)]
+    deliveries = [peers, [dict(npi="1000000099", sub="401.00", alw="100.25", file="f1")],
+                  [dict(npi="1000000099", sub="401.00", alw="100.25", file="f2"),
+                   dict(npi="1000000098", sub="150.00", alw="100.25", file="f2")]]
+    every = raw_rows(spark, [r for d in deliveries for r in d])
+    batch = standardize(resolve_headers(every, "provider_service_raw"), ("FL", "GA"))
+    providers = star.dim_providers(batch)
+    stored = bm.benchmarks_by_provider(batch, providers)
+    layouts = [st.LandingLayout("provider_service_raw", landing, every.schema)]
+
+    def run():
+        lines = st.line_stream(spark, layouts, ("FL", "GA"))
+        st.start_markup_flags(lines, providers, stored, f"{scratch}/flags",
+                              f"{scratch}/ck-flags").awaitTermination()
+
+    deliver(spark, deliveries[0], landing, 0)
+    deliver(spark, deliveries[1], landing, 1)
+    run()
+    deliver(spark, deliveries[2], landing, 2)
+    run()
+    run()
+    flags = spark.read.parquet(f"{scratch}/flags").collect()
+    assert sorted((r.rndrg_npi, r.src_file, r.provider_markup_ratio) for r in flags) == \
+        [("1000000099", "f1", 4.0), ("1000000099", "f2", 4.0)]
