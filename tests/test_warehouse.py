@@ -56,3 +56,13 @@ def test_derived_refresh_replaces_benchmarks_and_creates_views(spark, scratch):
     assert spark.table("v_billing_elasticity_anomalies").count() == 1
     assert spark.table("v_provider_peer_benchmark").count() == 10
     assert spark.table("v_em_upcoding_anomalies").count() == 0
+
+
+def test_failed_load_leaves_no_visible_run(spark, scratch):
+    root = write_root(spark, f"{scratch}/bad", raw_rows(spark, [dict(), dict(sub="$5.00")]))
+    target = f"{scratch}/wh/FL-GA"
+    with pytest.raises(Exception):
+        wh.load_warehouse(spark, root, target, "FL, GA", strict=True)
+    assert store.latest_run(spark, target) is None
+    wh.load_warehouse(spark, root, target, "FL, GA")
+    assert store.read_warehouse(spark, target).facts.count() == 2
