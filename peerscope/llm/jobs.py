@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm import mixing
+from peerscope.llm import mixing, simhash
 from peerscope.llm.tables import read_table
 
 # Weights that the sources get in turn, in code-point order.
@@ -18,3 +18,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mix = mixing.mix_sources(documents, SOURCE_WEIGHTS, keep=["doc_id"])
     return mixing.taken_words(mix).select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target", "taken")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint and the group of near copies that it belongs to."""
+    return simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=3, radius=2)
