@@ -23,6 +23,8 @@ from peerscope.llm.tables import WORD, group_key, running_start, stored
 
 # Rounds of the index permutation; each swaps about half of all pairs of indexes.
 PERMUTATION_ROUNDS = 12
+# Block slots that one task numbers and permutes.
+SLOTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -105,6 +107,7 @@ def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     taken = (numbered.join(sources.select("_rank", "quota"), "_rank")
              .withColumn("_last", F.least(F.col("_first") + F.col("count"), F.col("quota")) - 1)
              .where("_first <= _last")
+             .repartition(max(1, total // SLOTS_PER_TASK), "shard", "_rank")
              .select("shard", "_rank", F.explode(F.sequence("_first", "_last")).alias("slot")))
     # Draws miss a quota by about its square root: more than the quota was not taken above,
     # and what is missing goes to shards at random.
@@ -129,12 +132,12 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
     ``max_repeats`` times.  ``keep`` names the columns to carry along (all by default).
     """
     carried = documents.columns if keep is None else keep
-    sized = documents.select(
+    sized = stored(documents.select(
         *carried, group_key(source).alias("_source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("_size"),
-        F.xxhash64(key, text).alias("_tie"))
+        F.xxhash64(key, text).alias("_tie")), "mix-sizes")
     order = [key, "_tie"] if key in carried else ["_tie"]
-    placed = stored(running_start(sized, "_source", order, "_size", documents.count(), "_start")
+    placed = stored(running_start(sized, "_source", order, "_size", sized.count(), "_start")
                     .drop("_tie"), "mix-documents")
 
     ranked = Window.orderBy(F.col("_source") == "null", "_source")
