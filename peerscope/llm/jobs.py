@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm import mixing, simhash
+from peerscope.llm import mixing, packing, simhash, token_counts
 from peerscope.llm.tables import read_table
 
 # Weights that the sources get in turn, in code-point order.
 SOURCE_WEIGHTS = [3, 1, 2]
 
 
+def tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a training mix of the sources takes."""
     documents = read_table(spark, root, "documents")
@@ -23,3 +30,16 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the group of near copies that it belongs to."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=3, radius=2)
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it passes the 4096-token limit."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return (token_counts.count_tokens(documents, tokenizer("piece_bpe_32k.model"))
+            .withColumn("over_limit", F.col("n_tokens") > 4096))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces, packed into sequences of at most 4096 tokens."""
+    return packing.pack_documents(read_table(spark, root, "documents"),
+                                  tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1)
