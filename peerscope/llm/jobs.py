@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm import mixing, packing, simhash, token_counts
+from peerscope.llm import mixing, packing, repeats, simhash, token_counts, toxicity
 from peerscope.llm.tables import read_table
 
 # Weights that the sources get in turn, in code-point order.
@@ -43,3 +43,24 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces, packed into sequences of at most 4096 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"),
                                   tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1)
+
+
+def _remainder(parts: int) -> Column:
+    """What deals the documents to learning and held-out parts."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; a third of the documents is held out of learning."""
+    scored = toxicity.score_toxicity(read_table(spark, root, "documents").select("doc_id", "text"),
+                                     read_table(spark, root, "labels"), _remainder(3) != 1)
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), F.col("_score").alias("score"),
+                         (F.col("_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats 400 bytes that also occur elsewhere."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents, length=400, keep_text=False).select(
+        "doc_id", F.col("_bytes").alias("n_bytes"), F.col("_removed").alias("n_removed"),
+        F.col("_runs").alias("n_spans"), F.col("_sha256").alias("kept_sha256"))
