@@ -9,18 +9,18 @@ def test_rare_expressions_are_found_in_held_out_texts(spark):
     syllables = ["ra", "to", "mi", "len", "sor", "pa", "du", "ke"]
     word = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 4)))
     rows, labels = [(-1, None), (-2, ""), (-3, "!?"), (-3, "!?")], [(-1, 0), (1, None)]
-    for i in range(1200):
+    for i in range(2400):
         words = [word() for _ in range(rng.randint(5, 120))]
         if i % 8 == 0:  # made-up insult with varying endings
             words[rng.randrange(len(words))] = "Zgrux" + rng.choice(syllables)
         rows.append((i, " ".join(words)))
-        if i < 900:
+        if i < 1800:
             labels.append((i, int(i % 8 == 0)))
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("label", F.lit("clash"))
     marks = spark.createDataFrame(labels, "doc_id long, toxic int")
-    found = toxicity.score_toxicity(frame, marks, F.col("doc_id") < 900).select("doc_id", "_score").collect()
+    found = toxicity.score_toxicity(frame, marks, F.col("doc_id") < 1800).select("doc_id", "_score").collect()
     assert len(found) == len(rows) and all(0 <= r._score <= 1 for r in found)
-    right = [(r._score >= 0.7) == (r.doc_id % 8 == 0) for r in found if r.doc_id >= 900]
+    right = [(r._score >= 0.7) == (r.doc_id % 8 == 0) for r in found if r.doc_id >= 1800]
     assert sum(right) >= 0.98 * len(right)
     one_class = toxicity.score_toxicity(frame, marks.where("toxic = 0"), F.lit(True))
     assert one_class.where("_score > 0.01").count() == 0
