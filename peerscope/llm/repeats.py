@@ -8,8 +8,8 @@ search narrows down where such strings can start, without sorting all suffixes:
    only starts whose anchor string occurs again stay in the search.
 2. The starts of one anchor form a range.  All its windows share a core, and together they
    span a longer string.  If the core occurs once, no window of the range occurs again; if
-   all its occurrences agree on the whole span, every window does.  Otherwise the range is
-   split and both questions are asked of the parts, down to single windows.
+   the whole span does, every window does.  Where a core occurs in different spans, one range
+   of each span is split and both questions are asked of the parts, down to single windows.
 
 All decisions are counts of 64-bit string hashes, which combine before the shuffle, so a
 passage that a third of all documents share is no bottleneck.  Text moves only for the
@@ -120,31 +120,31 @@ def _anchor_ranges(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInPandas(ranges, RANGE_ROWS)
 
 
-def _split_ranges(texts: DataFrame, undecided: DataFrame, size: int, length: int) -> DataFrame:
-    """The undecided ranges cut into parts of at most ``size`` starts, counted from the anchor."""
+def _split_ranges(touched: DataFrame, size: int, length: int) -> DataFrame:
+    """The ranges of each text cut into parts of at most ``size`` starts, counted from the anchor."""
+    def split_text(keys: tuple[int, int], text: str | None, anchor, first, last) -> Iterator[np.ndarray]:
+        data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+        done = 0
+        while done < len(first):  # as many ranges as lie in one slice of the text
+            some = slice(done, max(done + 1, int(np.searchsorted(first, first[done] + SLICE))))
+            done, begin = some.stop, first[some.start]
+            hashes = Hashes(data[begin:last[some].max() + length])
+            low, high = (anchor[some] - last[some]) // size, (anchor[some] - first[some]) // size
+            number = high - low + 1
+            at, start, end = (np.repeat(x[some], number) for x in (anchor, first, last))
+            part = np.arange(len(at)) - np.repeat(np.cumsum(number) - number - low, number)
+            nearest, farthest = at - part * size, at - part * size - size + 1
+            start, end = np.maximum(farthest, start), np.minimum(nearest, end)
+            # The core is that of the whole part, also where the range cuts the part off.
+            core = hashes.of(nearest - begin, farthest + length - begin) ^ part.astype(np.uint64)
+            span = hashes.of(start - begin, end + length - begin) ^ (at - start).astype(np.uint64)
+            yield _rows(keys, 0, at, start, end, core, span)
+
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def parts() -> Iterator[np.ndarray]:
-            for batch in batches:
-                for a, b, text, ranges in zip(batch["text_a"], batch["text_b"], batch["text"], batch["ranges"]):
-                    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-                    for anchor, first, last in np.array([tuple(r.values()) if isinstance(r, dict) else tuple(r)
-                                                         for r in ranges], np.int64):
-                        part = np.arange((anchor - last) // size, (anchor - first) // size + 1)
-                        low = np.maximum(anchor - part * size - size + 1, first)
-                        high = np.minimum(anchor - part * size, last)
-                        start = max(0, anchor - part[-1] * size - size + 1)
-                        hashes = Hashes(data[start:last + length])
-                        # The core of the part as if it were not cut off at the range's ends.
-                        core = hashes.of(anchor - part * size - start,
-                                         anchor - part * size - size + 1 + length - start)
-                        core ^= part.astype(np.uint64)
-                        span = hashes.of(low - start, high + length - start) ^ (anchor - low).astype(np.uint64)
-                        yield _rows((a, b), 0, np.full(len(part), anchor), low, high, core, span)
-        yield from _frames(parts())
-
-    grouped = undecided.groupBy("text_a", "text_b").agg(
-        F.collect_set(F.struct("anchor", "first", "last")).alias("ranges"))
-    return texts.join(grouped, ["text_a", "text_b"]).mapInPandas(split, RANGE_ROWS)
+        yield from _frames(part for batch in batches for a, b, text, *ranges in batch.itertuples(index=False)
+                           for part in split_text((a, b), text, *ranges))
+
+    return touched.mapInPandas(split, RANGE_ROWS)
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
@@ -152,33 +152,44 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` has a row per document, with a 128-bit key of its text in text_a and text_b.
     """
-    found = None
-    for size in (None, *RANGES):
-        ranges = _anchor_ranges(texts, length) if size is None else \
-            _split_ranges(texts, undecided, size, length)
+    keys, place = ["text_a", "text_b"], ["anchor", "first", "last"]
+    ranges, found = _anchor_ranges(texts, length), None
+    for size in (*RANGES, 0):
         ranges = stored(ranges, "repeat-ranges")
-        cores = (ranges.groupBy("core").agg(F.count("*").alias("_n"), F.min("span").alias("_least"),
-                                            F.max("span").alias("_most"))
-                 .where("_n > 1").select("core", (F.col("_least") == F.col("_most")).alias("_agree")))
-        again = stored(ranges.join(cores, "core").select("text_a", "text_b", "anchor", "first", "last", "_agree"),
-                       "repeat-decisions")
-        agreed = again.where("_agree").select("text_a", "text_b", "first", "last")
-        found = agreed if found is None else found.unionByName(agreed)
-        undecided = again.where("NOT _agree").drop("_agree")
-    return found
-
-
-def cut_ranges(text: str | None, ranges, length: int) -> tuple[bytes, int, int]:
-    """What is left of a text without its repeated windows, the bytes removed and the runs."""
+        spans = stored(ranges.groupBy("core", "span").agg(
+            F.count("*").alias("_n"), F.min(F.struct(*keys, *place)).alias("_one")), "repeat-spans")
+        again = (ranges.join(spans.where("_n > 1").select("core", "span"), ["core", "span"])
+                 .select(*keys, "first", "last"))
+        found = again if found is None else found.unionByName(again)
+        if not size:
+            return found
+        # One range for each different span of a core that has several: what is undecided,
+        # and what it may have in common with others.
+        cores = spans.groupBy("core").count().where("count > 1").select("core")
+        open_ranges = (spans.join(cores, "core").select("_one.*").groupBy(*keys)
+                       .agg(F.sort_array(F.collect_list(F.struct("first", "last", "anchor"))).alias("_at"))
+                       .select(*keys, *[F.col(f"_at.{c}").alias(c) for c in place]))
+        touched = texts.join(open_ranges, keys)
+        if size == RANGES[0]:  # later steps need only these texts, and each of them once
+            touched = stored(touched.groupBy(*keys).agg(*[F.first(c).alias(c) for c in ["text", *place]]),
+                             "repeat-texts")
+            texts = touched.select(*keys, "text")
+        ranges = _split_ranges(touched.select(*keys, "text", *place), size, length)
+
+
+def cut_ranges(text: str | None, first, last, length: int) -> tuple[bytes, int, int]:
+    """What is left of a text without its repeated windows, the bytes removed and the runs.
+
+    ``first`` is sorted; it and ``last`` are the ends of ranges of window starts."""
     data = (text or "").encode("utf-8", "replace")
     kept, end, removed, runs = [], 0, 0, 0
-    for first, last in sorted({(int(r["first"]), int(r["last"]) + length) for r in ranges}):
-        if first > end or not runs:
-            kept.append(data[end:first])
+    for start, stop in zip(first, last):
+        if start > end or not runs:
+            kept.append(data[end:start])
             runs += 1
-            end = first
-        removed += max(0, last - end)
-        end = max(end, last)
+            end = start
+        removed += max(0, stop + length - end)
+        end = max(end, stop + length)
     return b"".join([*kept, data[end:]]), removed, runs
 
 
@@ -192,21 +203,23 @@ def remove_repeats(documents: DataFrame, length: int = 400, text: str = "text",
         "_a": F.xxhash64(F.lit(0), text), "_b": F.xxhash64(F.lit(1), text)})
     texts = keyed.select(F.col("_a").alias("text_a"), F.col("_b").alias("text_b"), F.col(text).alias("text"))
     ranges = (repeated_ranges(texts, length).groupBy("text_a", "text_b")
-              .agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
-              .withColumnsRenamed({"text_a": "_a", "text_b": "_b"}))
+              .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_at"))
+              .select(F.col("text_a").alias("_a"), F.col("text_b").alias("_b"),
+                      F.col("_at.first").alias("_first"), F.col("_at.last").alias("_last")))
     kinds = "rest string, removed long, runs long, sha256 string"
 
     @F.pandas_udf(kinds)
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, found in batches:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, firsts, lasts in batches:
             rows = []
-            for content, ranges in zip(texts, found):
-                rest, removed, runs = cut_ranges(content, [] if ranges is None else ranges, length)
+            for content, first, last in zip(texts, firsts, lasts):
+                found = ([], []) if first is None else (first.tolist(), last.tolist())
+                rest, removed, runs = cut_ranges(content, *found, length)
                 rows.append((rest.decode("utf-8", "ignore") if keep_text else None, removed, runs,
                              hashlib.sha256(rest).hexdigest()))
             yield pd.DataFrame(rows, columns=["rest", "removed", "runs", "sha256"])
 
-    done = (keyed.join(ranges, ["_a", "_b"], "left").withColumn("_cut", cut(text, "_ranges"))
+    done = (keyed.join(ranges, ["_a", "_b"], "left").withColumn("_cut", cut(text, "_first", "_last"))
             .withColumns({"_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("long"),
                           "_removed": F.col("_cut.removed"), "_runs": F.col("_cut.runs"),
                           "_sha256": F.col("_cut.sha256")}))
