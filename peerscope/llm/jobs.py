@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm import mixing, packing, repeats, simhash, token_counts, toxicity
+from peerscope.llm import line_rules, mixing, packing, quality, repeats, simhash, token_counts, toxicity
 from peerscope.llm.tables import read_table
 
 # Weights that the sources get in turn, in code-point order.
@@ -64,3 +64,18 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     return repeats.remove_repeats(documents, length=400, keep_text=False).select(
         "doc_id", F.col("_bytes").alias("n_bytes"), F.col("_removed").alias("n_removed"),
         F.col("_runs").alias("n_spans"), F.col("_sha256").alias("kept_sha256"))
+
+
+def line_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-based measures of each document, and whether it is kept."""
+    judged = line_rules.judge(read_table(spark, root, "documents"), keep=["doc_id"])
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("doc_id", *[F.col(f"_{name}").alias(name) for name in names])
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality; a fifth is held out of learning."""
+    scored = quality.score_quality(read_table(spark, root, "documents").select("doc_id", "text"),
+                                   read_table(spark, root, "labels"), _remainder(5) != 0)
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), F.col("_score").alias("score"),
+                         (F.col("_score") >= 0.3).cast("int").alias("predicted"))
