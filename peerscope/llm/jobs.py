@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm import line_rules, mixing, packing, quality, repeats, simhash, token_counts, toxicity
+from peerscope.llm import (line_rules, mixing, neighbours, packing, quality, repeats, simhash,
+                           token_counts, toxicity, training_order)
 from peerscope.llm.tables import read_table
+from peerscope.session import new_work_folder
 
 # Weights that the sources get in turn, in code-point order.
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -79,3 +81,15 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "labels"), _remainder(5) != 0)
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), F.col("_score").alias("score"),
                          (F.col("_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors found for every twentieth vector."""
+    found = neighbours.nearest(read_table(spark, root, "embeddings"), F.col("id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def training_files(spark: SparkSession, root: str) -> DataFrame:
+    """Index of the documents' token sequences, written to files in training order."""
+    return training_order.write_in_order(read_table(spark, root, "documents"),
+                                         new_work_folder(spark, "training-order"), tokenizer("word_bpe_49k.json"))
