@@ -16,7 +16,7 @@ from typing import Any
 import numpy as np
 
 # Distinct parts that a worker remembers before the ones not used lately are forgotten.
-MEMORY_PARTS = 700_000
+MEMORY_PARTS = 350_000
 # Characters of text that are cut into parts at a time.
 SLICE = 1_000_000
 PUNCTUATION = ".,;:!?|"
