@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact accumulator type: 18 integer digits and 10 decimals, enough for money with up to
-# 8 decimals and for per-line ratios.
-EXACT = "decimal(28,10)"
+# Exact accumulator type: 28 integer digits and 10 decimals, enough for money with up to
+# 8 decimals, for per-line ratios and for mistyped amounts of many digits.
+EXACT = "decimal(38,10)"
 
 
 def as_exact(col: Column | str) -> Column:
@@ -30,17 +30,6 @@ def mean_of(decimal_sum: Column, count: Column) -> Column:
     return F.try_divide(decimal_sum.cast("double"), count)
 
 
-def exact_mean(col: Column | str) -> Column:
-    """Unweighted mean of the non-NULL values, independent of summation order."""
-    c = F.col(col) if isinstance(col, str) else col
-    return mean_of(exact_sum(c), F.count(c))
-
-
-def exact_total(col: Column | str) -> Column:
-    """Sum as a double, independent of summation order."""
-    return exact_sum(col).cast("double")
-
-
 def round_half_up(col: Column, places: int) -> Column:
     """Round to ``places`` decimals, halves away from zero (Spark's ``round``)."""
     return F.round(col, places)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from peerscope.functions.numeric import as_exact, mean_of, ratio, round_half_up
 from peerscope.operators.benchmarks import (ALW, BENCHMARK_MEASURES, PEER_KEY, SPECIALTY, SUB,
                                             markup_eligible)
-from peerscope.operators.joins import broadcast_if_small
 from peerscope.operators.standardize import LINE_COLUMNS, STATE
 from peerscope.operators.star import HCPCS, NPI, PROVIDER_ATTRS, PROVIDER_COLUMNS
 
@@ -37,8 +36,8 @@ def resent_lines(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
     """(NPI, code, place) keys delivered in two or more files, and the latest such file."""
     key = [NPI, HCPCS, "place_of_srvc"]
     per_file = lines.groupBy(*key, "src_file").agg(F.count(F.lit(1)).alias("n"))
-    landed = broadcast_if_small(landing_files.select(F.col("file_path").alias("src_file"),
-                                                     "received_at").distinct())
+    landed = landing_files.select(F.col("file_path").alias("src_file"),
+                                                     "received_at").distinct()
     per_file = per_file.join(landed, on="src_file", how="left")
     latest = F.max(F.struct(F.col("received_at"), F.col("src_file")))
     return (per_file.groupBy(*key)
@@ -102,7 +101,7 @@ def builder_disagreement(by_line: DataFrame, by_provider: DataFrame) -> DataFram
 def without_stored_benchmark(anomalies: DataFrame, stored: DataFrame) -> DataFrame:
     """Anomalies whose (specialty, code) has no stored benchmark row."""
     keys = list(PEER_KEY)
-    return anomalies.join(broadcast_if_small(stored.select(*keys).distinct()), on=keys,
+    return anomalies.join(stored.select(*keys).distinct(), on=keys,
                           how="left_anti")
 
 
@@ -215,8 +214,8 @@ def provider_markup_trend(lines: DataFrame, landing_files: DataFrame) -> DataFra
                 .groupBy(NPI, HCPCS, "src_file")
                 .agg(F.count(F.lit(1)).alias("lines"),
                      F.sum(as_exact(ratio(SUB, ALW))).alias("s_ratio")))
-    landed = broadcast_if_small(landing_files.select(F.col("file_path").alias("src_file"),
-                                                     "received_at").distinct())
+    landed = landing_files.select(F.col("file_path").alias("src_file"),
+                                                     "received_at").distinct()
     per_file = per_file.join(landed, on="src_file", how="left")
     mean_ratio = round_half_up(mean_of(F.col("s_ratio"), F.col("lines")), 6)
     order = Window.partitionBy(NPI, HCPCS).orderBy(F.asc_nulls_first("received_at"),

@@ -16,7 +16,6 @@ from peerscope.functions.numeric import ratio, round_half_up
 from peerscope.functions.text import double_text
 from peerscope.operators import benchmarks as bm
 from peerscope.operators import rules
-from peerscope.operators.joins import PROVIDER_BROADCAST_ROWS, broadcast_if_small
 from peerscope.operators.star import FACT_COLUMNS, HCPCS, NPI, ZIP
 
 VIEW_NAMES = {
@@ -122,7 +121,7 @@ def _with_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
 
 def join_integrity(w: Warehouse) -> DataFrame:
     """Total facts, facts without a provider, their percentage and a warning flag."""
-    known = broadcast_if_small(_with_flag(w.providers, [NPI], "known"), PROVIDER_BROADCAST_ROWS)
+    known = _with_flag(w.providers, [NPI], "known")
     summary = (w.facts.select(NPI).join(known, on=NPI, how="left")
                .agg(F.count(F.lit(1)).alias("total_facts"),
                     F.count_if(F.col("known").isNull()).alias("orphan_facts")))
@@ -134,7 +133,7 @@ def join_integrity(w: Warehouse) -> DataFrame:
 
 def orphan_facts(w: Warehouse) -> DataFrame:
     """Facts whose NPI is absent from the provider dimension, repeats kept."""
-    keys = broadcast_if_small(w.providers.select(NPI).distinct(), PROVIDER_BROADCAST_ROWS)
+    keys = w.providers.select(NPI).distinct()
     return w.facts.join(keys, on=NPI, how="left_anti").select(*FACT_COLUMNS)
 
 
@@ -147,7 +146,7 @@ def benchmark_presence(benchmarks: DataFrame) -> DataFrame:
 def peer_coverage(w: Warehouse) -> DataFrame:
     """Markup-eligible facts with and without a stored same-specialty, same-code benchmark."""
     keys = list(bm.PEER_KEY)
-    stored = broadcast_if_small(_with_flag(w.benchmarks, keys, "matched_flag"))
+    stored = _with_flag(w.benchmarks, keys, "matched_flag")
     eligible = (rules.with_providers(w.facts.select(NPI, HCPCS, bm.SUB, bm.ALW), w.providers)
                 .where(F.col(bm.SPECIALTY).isNotNull() & (F.trim(bm.SPECIALTY) != "")
                        & F.col(HCPCS).isNotNull() & F.col(bm.SUB).isNotNull()
@@ -165,7 +164,7 @@ def peer_coverage(w: Warehouse) -> DataFrame:
 def anomalies_without_benchmark(anomalies: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Markup anomalies whose (specialty, code) has no row in ``benchmarks``."""
     keys = list(bm.PEER_KEY)
-    return anomalies.join(broadcast_if_small(benchmarks.select(*keys).distinct()),
+    return anomalies.join(benchmarks.select(*keys).distinct(),
                           on=keys, how="left_anti")
 
 
@@ -206,11 +205,10 @@ def constraint_audit(w: Warehouse, malformed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col(HCPCS).isNull(), F.col("count"))), F.lit(0))
         .cast("bigint").alias("benchmarks_hcpcs_null"))
     facts = (w.facts.select(NPI, HCPCS, ZIP)
-             .join(broadcast_if_small(_with_flag(w.providers, [NPI], "has_provider"),
-                                      PROVIDER_BROADCAST_ROWS), on=NPI, how="left")
-             .join(broadcast_if_small(_with_flag(w.procedures, [HCPCS], "has_procedure")),
+             .join(_with_flag(w.providers, [NPI], "has_provider"), on=NPI, how="left")
+             .join(_with_flag(w.procedures, [HCPCS], "has_procedure"),
                    on=HCPCS, how="left")
-             .join(broadcast_if_small(_with_flag(w.geography, [ZIP], "has_zip")), on=ZIP,
+             .join(_with_flag(w.geography, [ZIP], "has_zip"), on=ZIP,
                    how="left")
              .agg(F.count_if(F.col(NPI).isNull()).alias("fact_npi_null"),
                   F.count_if(F.col(HCPCS).isNull()).alias("fact_hcpcs_null"),

@@ -12,7 +12,6 @@ from peerscope.config import EM_CODES, EM_TOP_CODE, RuleConfig
 from peerscope.functions.numeric import as_exact, ratio, round_half_up
 from peerscope.operators.benchmarks import (ALW, PAY, PEER_KEY, SPECIALTY, SRV, SUB,
                                             markup_eligible)
-from peerscope.operators.joins import PROVIDER_BROADCAST_ROWS, broadcast_if_small
 from peerscope.operators.star import HCPCS, NPI, PROVIDER_ATTRS, PROVIDER_COLUMNS
 
 MARKUP_COLUMNS = (NPI, "rndrg_prvdr_last_org_name", "rndrg_prvdr_first_name", SPECIALTY, HCPCS,
@@ -34,12 +33,11 @@ def with_providers(lines: DataFrame, providers: DataFrame,
     """Lines carrying their provider dimension's attributes instead of their own.
 
     Inner join on NPI: a line whose provider is missing from the dimension drops out.
-    The provider side grows with the data, so it is counted first: below
-    ``PROVIDER_BROADCAST_ROWS`` it is broadcast and the lines are not shuffled; above it
-    the lines are shuffled by NPI and adaptive execution splits a hot NPI's partition.
+    The provider side grows with the data, so Spark chooses the join by its size in bytes;
+    if the lines are shuffled by NPI, adaptive execution splits a hot NPI's partition.
     """
     own = [c for c in lines.columns if c not in PROVIDER_ATTRS]
-    side = broadcast_if_small(providers, PROVIDER_BROADCAST_ROWS, [*keys, *PROVIDER_ATTRS])
+    side = providers.select(*keys, *PROVIDER_ATTRS)
     return lines.select(*own).join(side, on=list(keys))
 
 
@@ -59,7 +57,7 @@ def markup_flags(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,
                 .select(*scope_keys, *PEER_KEY, "peer_avg_markup_ratio", "peer_row_count"))
     candidates = lines.where(markup_eligible()).select(*keys, HCPCS, SUB, ALW, *extra)
     joined = (with_providers(candidates, providers, keys)
-              .join(broadcast_if_small(baseline), on=scope_keys + list(PEER_KEY)))
+              .join(baseline, on=scope_keys + list(PEER_KEY)))
     line_ratio = ratio(SUB, ALW)
     flagged = joined.where(line_ratio > F.col("peer_avg_markup_ratio") * config.markup_factor)
     return flagged.select(
@@ -109,10 +107,10 @@ def peer_variance(lines: DataFrame, providers: DataFrame, procedures: DataFrame,
     """
     base = lines.select(NPI, HCPCS, "place_of_srvc", SRV, ALW, PAY, *extra)
     joined = (with_providers(base, providers)
-              .join(broadcast_if_small(procedures.select(HCPCS, "hcpcs_desc")), on=HCPCS)
-              .join(broadcast_if_small(stats.select(*PEER_KEY, "peer_avg_allowed_amt",
+              .join(procedures.select(HCPCS, "hcpcs_desc"), on=HCPCS)
+              .join(stats.select(*PEER_KEY, "peer_avg_allowed_amt",
                                                     "peer_avg_payment_amt", "peer_avg_services",
-                                                    "peer_group_row_count")),
+                                                    "peer_group_row_count"),
                     on=list(PEER_KEY)))
     mean_alw = F.col("peer_avg_allowed_amt")
     mean_pay = F.col("peer_avg_payment_amt")
@@ -154,8 +152,8 @@ def scored_lines(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,
                          F.col("peer_group_row_count").alias("_peers"))
     base = lines.select(NPI, HCPCS, SUB, ALW, *extra)
     joined = (with_providers(base, providers)
-              .join(broadcast_if_small(baseline), on=list(PEER_KEY), how="left")
-              .join(broadcast_if_small(peers), on=list(PEER_KEY), how="left"))
+              .join(baseline, on=list(PEER_KEY), how="left")
+              .join(peers, on=list(PEER_KEY), how="left"))
     hit = F.coalesce(markup_eligible()
                      & (ratio(SUB, ALW) > F.col("_baseline") * config.markup_factor),
                      F.lit(False))

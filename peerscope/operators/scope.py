@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from peerscope.config import DEFAULT_SCOPE
 
-STATE_CODE = re.compile(r"^[A-Z]{2}$")
+STATE_CODE = re.compile("[A-Z]{2}")
 # The most states one warehouse may hold.
 MAX_SCOPE_STATES = 2
 # Metadata key under which a load records its scope.
@@ -40,7 +40,7 @@ def parse_scope(scope: str | Iterable[str] | None = None,
             codes.append(code)
     if not codes:
         raise ScopeError("the scope names no state")
-    bad = [c for c in codes if not STATE_CODE.match(c)]
+    bad = [c for c in codes if not STATE_CODE.fullmatch(c)]
     if bad:
         raise ScopeError(f"not a two-letter state code: {', '.join(bad)}")
     if max_states is not None and len(codes) > max_states:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.cleaning import (clean_state, clean_text, is_blank, is_malformed,
                                           parse_number)
-from peerscope.sources.extracts import CANONICAL_COLUMNS
+from peerscope.sources.extracts import CANONICAL_COLUMNS, EXTRACT_TABLES
 
 STATE = "rndrg_prvdr_state_abrvtn"
 TEXT_COLUMNS = (
@@ -71,11 +71,14 @@ def standardize(resolved: DataFrame, codes: tuple[str, ...], strict: bool = Fals
     """Standardized lines of a scope: cleaned, parsed, in scope and with all keys.
 
     Every kept input row gives one line; repeated rows and re-sent lines stay.  Strict
-    mode fails on the first malformed number of any row, kept or not, so it filters only
-    after parsing.  In lenient mode the raw key and state columns are first required to be
-    non-NULL (implied by the cleaned-key filter); Parquet scans receive that predicate.
+    mode first parses all rows and fails if any, kept or not, has a malformed number.  In
+    lenient mode the raw key and state columns are first required to be non-NULL (implied by
+    the cleaned-key filter); Parquet scans receive that predicate.
     """
-    if not strict:
+    if strict:
+        # Needs every parsed number of every row, which no later filter can spare.
+        cleaned(resolved, strict).agg(*[F.max(c) for c in NUMERIC_COLUMNS]).collect()
+    else:
         present = F.lit(True)
         for k in (*KEY_COLUMNS, STATE):
             present = present & F.col(k).isNotNull()
@@ -93,6 +96,8 @@ def state_census(resolved: DataFrame, codes: tuple[str, ...]) -> DataFrame:
 
 def malformed_counts(resolved: DataFrame) -> DataFrame:
     """Per table and numeric column: rows, non-blank values and malformed values."""
+    tables = resolved.sparkSession.createDataFrame([(t,) for t in EXTRACT_TABLES], "source_table string")
+    zeros = tables.select("source_table", F.explode(F.array(*[F.lit(c) for c in NUMERIC_COLUMNS])).alias("column_name"))
     stacked = resolved.select(
         "source_table",
         F.explode(F.array(*[
@@ -100,10 +105,12 @@ def malformed_counts(resolved: DataFrame) -> DataFrame:
                      (~is_blank(c)).cast("int").alias("nonblank"),
                      is_malformed(c, kind).cast("int").alias("malformed"))
             for c, kind in NUMERIC_COLUMNS.items()])).alias("v"))
-    return (stacked.groupBy("source_table", F.col("v.column_name").alias("column_name"))
-            .agg(F.count(F.lit(1)).alias("total_rows"),
-                 F.sum("v.nonblank").cast("bigint").alias("nonblank"),
-                 F.sum("v.malformed").cast("bigint").alias("malformed")))
+    counts = (stacked.groupBy("source_table", F.col("v.column_name").alias("column_name"))
+              .agg(F.count(F.lit(1)).alias("total_rows"),
+                   F.sum("v.nonblank").cast("bigint").alias("nonblank"),
+                   F.sum("v.malformed").cast("bigint").alias("malformed")))
+    # An empty extract has its rows too, with zero counts.
+    return zeros.join(counts, ["source_table", "column_name"], "full").fillna(0)
 
 
 def malformed_in_row() -> Column:

@@ -55,7 +55,7 @@ def unbenchmarked_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def lines_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Standardized lines of every valid two-letter state, each state its own scope."""
     rows = cleaned(ScopeModel(spark, root).resolved)
-    return rows.where(F.col(STATE).rlike(STATE_CODE.pattern) & has_keys()).select(*LINE_COLUMNS)
+    return rows.where(F.col(STATE).rlike(rf"\A{STATE_CODE.pattern}\z") & has_keys()).select(*LINE_COLUMNS)
 
 
 def _state_tables(spark: SparkSession, root: str):

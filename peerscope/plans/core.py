@@ -12,6 +12,7 @@ from peerscope.operators import benchmarks as bm
 from peerscope.operators import rules, star
 from peerscope.operators.scope import parse_scope
 from peerscope.operators.standardize import standardize
+from peerscope.session import new_work_folder
 from peerscope.sources.extracts import read_resolved_extracts
 
 
@@ -19,7 +20,7 @@ from peerscope.sources.extracts import read_resolved_extracts
 class ScopeModel:
     """Lazily built tables of one scope, computed from the extracts under ``root``.
 
-    Each property is a lazy DataFrame; Spark only runs what an action needs.
+    Each property is a lazy DataFrame, but for ``lines``, which are written when first used.
     """
 
     spark: SparkSession
@@ -37,9 +38,17 @@ class ScopeModel:
         return read_resolved_extracts(self.spark, self.root)
 
     @cached_property
-    def lines(self) -> DataFrame:
+    def parsed(self) -> DataFrame:
+        """Standardized lines, parsed from the extracts wherever they are used."""
         return standardize(self.resolved, self.codes, self.strict)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Standardized lines, parsed and written once; the model's tables read that copy."""
+        path = new_work_folder(self.spark, "lines")
+        self.parsed.write.parquet(path)
+        return self.spark.read.schema(self.parsed.schema).parquet(path)
+
     @cached_property
     def providers(self) -> DataFrame:
         return star.dim_providers(self.lines)

@@ -43,7 +43,7 @@ def state_scope(spark: SparkSession, root: str, scope: str | None = None) -> Dat
 def standardize(spark: SparkSession, root: str, scope: str | None = None,
                 strict: bool = False) -> DataFrame:
     """Standardized service lines of a scope, the input of every later job."""
-    return ScopeModel(spark, root, scope, strict).lines
+    return ScopeModel(spark, root, scope, strict).parsed
 
 
 # ---- star schema ---------------------------------------------------------------------
