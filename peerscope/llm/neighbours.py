@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from peerscope.llm.tables import stored
 
 # Vectors used to learn the parts, links for each, vectors in a part and most parts.
-SAMPLE, LINKS, PART_ROWS, MOST_PARTS = 8192, 10, 400, 64
+SAMPLE, LINKS, PART_ROWS, MOST_PARTS = 4096, 10, 400, 64
 # Share of the sample's links that the searched parts must hold.
 WANTED_RECALL = 0.98
 # Vectors and queries compared in one task.
@@ -52,8 +52,8 @@ def neighbour_links(vectors: np.ndarray, links: int) -> np.ndarray:
     """For each vector the places of those with the largest inner products, without itself."""
     links = min(links, len(vectors) - 1)
     found = []
-    for start in range(0, len(vectors), 1024):
-        scores = vectors[start:start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        scores = vectors[start:start + 256] @ vectors.T
         scores[np.arange(len(scores)), start + np.arange(len(scores))] = -np.inf
         found.append(np.argpartition(-scores, links - 1, axis=1)[:, :links])
     return np.concatenate(found)
