@@ -15,6 +15,8 @@ from peerscope.llm.tables import WORD, read_table, stored
 
 # Documents from this score on are dropped as toxic.
 TOXIC_FROM = 0.7
+# Words that a worker remembers the tokens of.  Workers outlive a stage, and so does this.
+WORDS_REMEMBERED = 200_000
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -53,7 +55,8 @@ def mix_to_weights(spark: SparkSession, documents: DataFrame, root: str) -> Data
 
 def pack(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Token pieces packed into training sequences of at most 4096 tokens."""
-    return packing.pack_documents(documents, jobs.tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1)
+    return packing.pack_documents(documents, jobs.tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1,
+                                  memory_parts=WORDS_REMEMBERED)
 
 
 STAGES = [

@@ -130,10 +130,10 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[Placement]:
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
-                     key: str = "doc_id", text: str = "text") -> DataFrame:
+                     key: str = "doc_id", text: str = "text", memory_parts: int | None = None) -> DataFrame:
     """Every document as token ids and an end token, in pieces of at most ``capacity``."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = word_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_path, memory_parts), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for name, ids in zip(batch["_key"], encoder.encode(batch["_text"])):
@@ -150,9 +150,13 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, e
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 4096,
-                   end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The pieces of all documents with sequence_id and offset."""
-    pieces = stored(tokenized_pieces(documents, tokenizer_path, capacity, end_id, key, text), "pieces")
+                   end_id: int = 1, key: str = "doc_id", text: str = "text",
+                   memory_parts: int | None = None) -> DataFrame:
+    """The pieces of all documents with sequence_id and offset.
+
+    ``memory_parts`` bounds the words that a worker remembers: more is faster."""
+    pieces = stored(tokenized_pieces(documents, tokenizer_path, capacity, end_id, key, text,
+                                     memory_parts), "pieces")
     lengths = pieces.groupBy("length").count().collect()  # at most ``capacity`` rows
     counts = {row["length"]: row["count"] for row in lengths}
     places = sorted(pack_lengths(counts, capacity), key=lambda p: (p.length, p.rank))

@@ -16,7 +16,7 @@ from typing import Any
 import numpy as np
 
 # Distinct parts that a worker remembers before the ones not used lately are forgotten.
-MEMORY_PARTS = 350_000
+MEMORY_PARTS = 700_000
 # Characters of text that are cut into parts at a time.
 SLICE = 1_000_000
 PUNCTUATION = ".,;:!?|"
@@ -26,15 +26,15 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 class Memory:
     """Results of ``solve`` for parts, in a recent and an older generation."""
 
-    def __init__(self, solve: Callable[[list], Iterable], known: dict | None = None):
-        self.solve, self.always = solve, known or {}
+    def __init__(self, solve: Callable[[list], Iterable], known: dict | None = None, most: int | None = None):
+        self.solve, self.always, self.most = solve, known or {}, most or MEMORY_PARTS
         self.recent, self.older = dict(self.always), {}
 
     def covering(self, parts: list[list]) -> dict[Any, Any]:
         """A table that holds the result of every one of ``parts``."""
         wanted = set().union(*parts)
         missing = wanted - self.recent.keys()
-        if len(self.recent) + len(missing) > MEMORY_PARTS + len(self.always):
+        if len(self.recent) + len(missing) > self.most + len(self.always):
             self.recent, self.older = dict(self.always), self.recent
             missing = wanted - self.recent.keys()
         if missing:
@@ -81,7 +81,7 @@ class WordEncoder:
     contains one, as in tokenizers that mark word ends.  Texts are then encoded word by word.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory_parts: int | None = None):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -95,7 +95,7 @@ class WordEncoder:
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
         self.lowers = self._each(["AbZ"]) == self._each(["abz"])
-        self.memory = Memory(self._ids)
+        self.memory = Memory(self._ids, most=memory_parts)
 
     def _each(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -196,9 +196,9 @@ class PieceCounter:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, memory_parts: int | None = None) -> WordEncoder:
     """The encoder of ``path``, made once per Python process."""
-    return WordEncoder(path)
+    return WordEncoder(path, memory_parts)
 
 
 @lru_cache(maxsize=2)
