@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.tables import running_start, stored
+from peerscope.llm.tables import running_start, small_batches, stored
 from peerscope.llm.tokens import word_encoder
 
 
@@ -143,6 +143,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, e
                     rows.append((name, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["_key", "piece", "start", "length", "ids_crc32"])
 
+    small_batches(documents)
     kind = documents.schema[key].dataType.simpleString()
     return (documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
             .mapInPandas(cut, f"_key {kind}, piece int, start long, length long, ids_crc32 long")

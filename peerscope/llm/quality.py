@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.llm.labelled import labelled_texts
+from peerscope.llm.tables import small_batches
 
 # Cells for word forms, size of a word vector, non-zero entries of an index vector.
 FORMS, SIZE, NONZERO = 2048, 64, 6
@@ -157,6 +158,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, usable: Column, label
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with _score: how likely each text is of good quality, learnt from the
     labels of the documents whose ``key`` is ``usable``."""
+    small_batches(documents)
     vectors = word_vectors(documents, text)
     sample = (labelled_texts(documents, labels, label, usable, key, text)
               .orderBy(F.xxhash64(F.lit(2), key)).limit(TRAINING_ROWS)

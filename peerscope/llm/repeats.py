@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.tables import stored
+from peerscope.llm.tables import small_batches, stored
 
 # Windows that compete for an anchor, and the sizes of the ranges asked about after it.
 ANCHOR_WINDOWS, RANGES = 256, (16, 1)
@@ -199,6 +199,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, text: str = "text",
 
     With ``keep_text`` the text is what remains; characters cut in two are left out.
     """
+    small_batches(documents)
     keyed = documents.withColumns({
         "_a": F.xxhash64(F.lit(0), text), "_b": F.xxhash64(F.lit(1), text)})
     texts = keyed.select(F.col("_a").alias("text_a"), F.col("_b").alias("text_b"), F.col(text).alias("text"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.llm.components import connected_components
-from peerscope.llm.tables import stored
+from peerscope.llm.tables import small_batches, stored
 
 BITS = 64
 SEED = 42
@@ -63,6 +63,8 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(documents: DataFrame, shingle_words: int, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """``key`` and _bits (the fingerprint as a signed long) of every row."""
+    small_batches(documents)
+
     @F.pandas_udf("long")
     def bits(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:

@@ -30,6 +30,15 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def small_batches(frame: DataFrame) -> None:
+    """Have Spark hand Python a few megabytes of ``frame`` at a time, for this session.
+
+    A worker and its executor hold several copies of a batch, so with whole texts Spark's
+    default of 64 MB takes more memory than all else.
+    """
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def running_start(frame: DataFrame, group: str, order: list[str], amount: str, rows: int,
                   name: str = "start") -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows that precede a row in its group.

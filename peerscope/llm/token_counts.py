@@ -14,11 +14,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerscope.llm.tables import small_batches
 from peerscope.llm.tokens import piece_counter
 
 
 def count_tokens(documents: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """``documents`` with n_bytes (UTF-8) and n_tokens in place of the text."""
+    small_batches(documents)
+
     @F.pandas_udf("long")
     def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = piece_counter(model_path)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.llm.labelled import fit_logistic, labelled_texts
-from peerscope.llm.tables import stored
+from peerscope.llm.tables import small_batches, stored
 
 # Letters in a sequence and in a passage.
 ORDER, PASSAGE = 5, 8
@@ -165,6 +165,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, labe
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with _score: how likely each text is toxic, learnt from the labels of
     the documents whose ``key`` is ``usable``."""
+    small_batches(documents)
     model = fit(labelled_texts(documents, labels, label, usable, key, text), key)
     whole, passage, constant = (float(w) for w in model.weights)
     return (evidence_of(documents, model, text)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerscope.llm.tables import stored
+from peerscope.llm.tables import small_batches, stored
 from peerscope.llm.tokens import word_encoder
 
 ROUNDS = 6
@@ -74,6 +74,7 @@ def cut_sequences(documents: DataFrame, tokenizer_path: str, length: int, end_id
         if len(left):
             yield rows(np.concatenate([left, np.full(length - len(left), end_id, TOKEN)]), len(left))
 
+    small_batches(documents)
     return (documents.select(F.col(text).alias("text"))
             .mapInPandas(cut, "task long, number long, tokens long, data binary"))
 
