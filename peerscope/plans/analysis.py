@@ -52,14 +52,16 @@ def unbenchmarked_anomalies(spark: SparkSession, root: str) -> DataFrame:
                                        read_table(spark, root, "prior_benchmarks"))
 
 
-def lines_by_state(spark: SparkSession, root: str) -> DataFrame:
-    """Standardized lines of every valid two-letter state, each state its own scope."""
+def lines_by_state(spark: SparkSession, root: str, states: tuple[str, ...] | None = None) -> DataFrame:
+    """Standardized lines of every valid two-letter state (or of ``states``), each its own scope."""
     rows = cleaned(ScopeModel(spark, root).resolved)
+    if states:
+        rows = rows.where(F.col(STATE).isin(list(states)))
     return rows.where(F.col(STATE).rlike(rf"\A{STATE_CODE.pattern}\z") & has_keys()).select(*LINE_COLUMNS)
 
 
-def _state_tables(spark: SparkSession, root: str):
-    lines = lines_by_state(spark, root)
+def _state_tables(spark: SparkSession, root: str, states: tuple[str, ...] | None = None):
+    lines = lines_by_state(spark, root, states)
     providers = star.smallest_tuple(list(BY_STATE), star.PROVIDER_ATTRS, lines)
     bench = bm.benchmarks_by_provider(lines, providers, partition=(STATE,))
     return lines, providers, bench
@@ -70,9 +72,10 @@ def per_state_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     return _state_tables(spark, root)[2].select(STATE, *bm.BENCHMARK_COLUMNS)
 
 
-def per_state_markup_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Markup anomalies of every single-state scope, each against its own peers."""
-    lines, providers, bench = _state_tables(spark, root)
+def per_state_markup_anomalies(spark: SparkSession, root: str,
+                               states: tuple[str, ...] | None = None) -> DataFrame:
+    """Markup anomalies of every single-state scope (or of ``states``), each against its own peers."""
+    lines, providers, bench = _state_tables(spark, root, states)
     return rules.markup_flags(lines, providers, bench, keys=BY_STATE)
 
 
@@ -160,6 +163,4 @@ def scope_comparison(spark: SparkSession, root: str, scope: str | None = None) -
     """Markup flags of each (NPI, code) with peers pooled over the scope against flags with
     each state scored alone, showing which flags depend on pooling states."""
     m = ScopeModel(spark, root, scope)
-    single = per_state_markup_anomalies(spark, root).where(
-        F.col(STATE).isin(list(m.codes)))
-    return pf.scope_comparison(m.markup, single)
+    return pf.scope_comparison(m.markup, per_state_markup_anomalies(spark, root, tuple(m.codes)))

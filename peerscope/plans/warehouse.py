@@ -109,17 +109,25 @@ def load_warehouse(spark: SparkSession, root: str, target: str, scope=None,
 
 def refresh_derived(spark: SparkSession, target: str, config: RuleConfig = RuleConfig(),
                     computed_at: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the newest run's benchmark table from its facts and providers, replacing it
-    as a whole, and recreate the three scoring views over the refreshed tables."""
+    """Rebuild the benchmark table from the newest run's facts and providers, and recreate the
+    three scoring views over it.
+
+    The new table is a run of its own that shares the other tables, and is recorded last: an
+    interrupted refresh leaves the run before it as it was.  A missing benchmark table is rebuilt.
+    """
     run = store.latest_run(spark, target)
     if run is None:
         raise FileNotFoundError(f"no finished load under {target}")
-    w = store.read_warehouse(spark, target, run)
+    base, new = store.base_run(spark, target, run), store.new_run_id()
+    facts, providers = (spark.read.parquet(store.table_path(target, base, table))
+                        for table in ("fact_provider_services", "dim_providers"))
     when = F.lit(computed_at).cast("timestamp") if computed_at else F.current_timestamp()
-    fresh = bm.stamp_benchmarks(bm.benchmarks_by_provider(w.facts, w.providers), when)
-    refreshed = store.write_table(fresh, target, run, "dim_benchmarks_refresh")
-    store.write_table(refreshed, target, run, "dim_benchmarks")
-    w = store.read_warehouse(spark, target, run)
+    fresh = store.write_table(bm.stamp_benchmarks(bm.benchmarks_by_provider(facts, providers), when),
+                              target, new, store.BENCHMARKS)
+    entries = {row["key"]: row["value"] for row in store.current_metadata(spark, target).collect()}
+    store.write_metadata(spark, target, new, entries | {
+        "run_id": new, store.BASE_RUN: base, "benchmark_groups": str(fresh.count())})
+    w = store.read_warehouse(spark, target, new)
     for name, view in quality.scoring_views(w, config).items():
         view.createOrReplaceTempView(name)
     return w.benchmarks

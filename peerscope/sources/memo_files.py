@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 WRITTEN_SCHEMA = "memo_id string, file_path string, bytes bigint"
@@ -14,23 +14,24 @@ WRITTEN_SCHEMA = "memo_id string, file_path string, bytes bigint"
 def write_memo_files(memos: DataFrame, folder: str) -> DataFrame:
     """Write ``<folder>/<memo_id>.txt`` for each row of (memo_id, memo_text); lazy.
 
-    ``folder`` must be storage every executor can reach.  A retried task rewrites the
-    same names, so a lost executor cannot leave duplicates.  Returns one row per file.
+    ``folder`` must be storage every executor can reach, as a path or a URI; a scheme that
+    cannot be written to is an error.  A retried task rewrites the same names, so a lost
+    executor cannot leave duplicates.  Returns one row per file.
     """
     target = folder.rstrip("/")
     if target.startswith("file:"):
-        target = target[len("file:"):]
+        target = "/" + target[len("file:"):].lstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(target, exist_ok=True)
+        files, root = fs.FileSystem.from_uri(target)
+        files.create_dir(root, recursive=True)
         for batch in batches:
             paths, sizes = [], []
             for memo_id, text in zip(batch["memo_id"], batch["memo_text"]):
                 data = (text or "").encode("latin-1")
-                path = os.path.join(target, f"{memo_id}.txt")
-                with open(path, "wb") as handle:
-                    handle.write(data)
-                paths.append(path)
+                with files.open_output_stream(f"{root}/{memo_id}.txt") as out:
+                    out.write(data)
+                paths.append(f"{target}/{memo_id}.txt")
                 sizes.append(len(data))
             yield pd.DataFrame({"memo_id": batch["memo_id"], "file_path": paths, "bytes": sizes})
 

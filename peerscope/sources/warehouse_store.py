@@ -4,6 +4,7 @@
 ``<target>/etl_metadata.parquet`` (partitioned by run) records finished runs.  A run's
 metadata is written last, so readers only ever see runs whose tables are complete, a
 rerun never overwrites files it is reading, and a failed run leaves no visible trace.
+A run that only refreshes the benchmarks names, as ``base_run``, the run with its other tables.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from peerscope.operators.quality import Warehouse
 
 METADATA = "etl_metadata"
+BASE_RUN = "base_run"
+BENCHMARKS = "dim_benchmarks"
 TABLES = ("fact_provider_services", "dim_providers", "dim_procedures", "dim_geography",
-          "dim_benchmarks")
+          BENCHMARKS)
 
 
 def new_run_id() -> str:
@@ -82,12 +85,21 @@ def write_metadata(spark: SparkSession, target: str, run_id: str,
      .write.mode("append").partitionBy("run_id").parquet(metadata_path(target)))
 
 
+def base_run(spark: SparkSession, target: str, run_id: str) -> str:
+    """The run that holds the facts and dimensions of ``run_id``."""
+    named = read_metadata(spark, target).where((F.col("run_id") == run_id)
+                                               & (F.col("key") == BASE_RUN)).first()
+    return named["value"] if named else run_id
+
+
 def read_warehouse(spark: SparkSession, target: str, run_id: str | None = None) -> Warehouse:
     """The tables of a run (the newest finished one by default)."""
     run = run_id or latest_run(spark, target)
     if run is None:
         raise FileNotFoundError(f"no finished load under {target}")
-    read = {t: spark.read.parquet(table_path(target, run, t)) for t in TABLES}
+    base = base_run(spark, target, run)
+    read = {t: spark.read.parquet(table_path(target, run if t == BENCHMARKS else base, t))
+            for t in TABLES}
     return Warehouse(facts=read["fact_provider_services"], providers=read["dim_providers"],
                      procedures=read["dim_procedures"], geography=read["dim_geography"],
                      benchmarks=read["dim_benchmarks"])

@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 from builders import raw_rows, write_root
 from peerscope.operators import reports as rp
 from peerscope.plans import reporting
 from peerscope.plans.core import ScopeModel
+from peerscope.sources.memo_files import write_memo_files
 
 RUN = dt.datetime(2026, 3, 4, 15, 7)
 
@@ -80,6 +82,15 @@ def test_memo_fields_and_batch(spark, scratch):
     assert "O'Brien - Clinic" in text and "RECOMMENDED ACTIONS" in text
 
 
+def test_memos_need_a_folder_that_can_be_written(spark, scratch):
+    memos = spark.createDataFrame([("m1", "text")], "memo_id string, memo_text string")
+    with pytest.raises(Exception):
+        write_memo_files(memos, "nowhere://host/memos").collect()
+    assert not os.path.exists("nowhere:")
+    row = write_memo_files(memos, f"file://{scratch}/memos").first()
+    assert (row.bytes, open(row.file_path).read()) == (4, "text")
+
+
 def test_no_anomalies_give_no_memos(spark, scratch):
     root = write_root(spark, f"{scratch}/r", raw_rows(spark, [dict()]),
                       audit_narratives=narratives_of(spark, []))

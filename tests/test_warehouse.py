@@ -66,3 +66,27 @@ def test_failed_load_leaves_no_visible_run(spark, scratch):
     assert store.latest_run(spark, target) is None
     wh.load_warehouse(spark, root, target, "FL, GA")
     assert store.read_warehouse(spark, target).facts.count() == 2
+
+
+def test_refresh_is_all_or_nothing_and_rebuilds_a_missing_table(spark, scratch, monkeypatch):
+    rows = [dict(npi="1000000001", sub="200.00", alw="100.00"), dict(npi="1000000002", sub="400.00", alw="100.00")]
+    target = f"{scratch}/wh/FL-GA"
+    first = wh.load_warehouse(spark, write_root(spark, f"{scratch}/root", raw_rows(spark, rows)), target, "FL, GA").run_id
+
+    def interrupted(*args):
+        raise OSError("stopped before the run was recorded")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "write_metadata", interrupted)
+        with pytest.raises(OSError):
+            wh.refresh_derived(spark, target)
+    assert store.latest_run(spark, target) == first
+    assert store.read_warehouse(spark, target).benchmarks.first().peer_avg_submitted_charge == 300
+
+    # A run without a benchmark table of its own.
+    store.write_metadata(spark, target, store.new_run_id(), {store.BASE_RUN: first})
+    for _ in range(2):
+        row = wh.refresh_derived(spark, target).first()
+        assert (row.peer_avg_submitted_charge, row.peer_row_count) == (300, 2)
+    assert store.base_run(spark, target, store.latest_run(spark, target)) == first
+    assert store.read_warehouse(spark, target).facts.count() == 2
