@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerscope.llm.tables import WORD, group_key, running_start, stored
+from peerscope.llm.tables import WORD, group_key, running_start, stored, stored_for_now
 
 # Rounds of the index permutation; each swaps about half of all pairs of indexes.
 PERMUTATION_ROUNDS = 12
@@ -132,13 +132,14 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
     ``max_repeats`` times.  ``keep`` names the columns to carry along (all by default).
     """
     carried = documents.columns if keep is None else keep
-    sized = stored(documents.select(
+    sizes = documents.select(
         *carried, group_key(source).alias("_source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("_size"),
-        F.xxhash64(key, text).alias("_tie")), "mix-sizes")
+        F.xxhash64(key, text).alias("_tie"))
     order = [key, "_tie"] if key in carried else ["_tie"]
-    placed = stored(running_start(sized, "_source", order, "_size", sized.count(), "_start")
-                    .drop("_tie"), "mix-documents")
+    with stored_for_now(sizes, "mix-sizes") as sized:  # it may hold all texts
+        placed = stored(running_start(sized, "_source", order, "_size", sized.count(), "_start")
+                        .drop("_tie"), "mix-documents")
 
     ranked = Window.orderBy(F.col("_source") == "null", "_source")
     in_turn = F.array(*[F.lit(float(w)) for w in weights])
