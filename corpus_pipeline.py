@@ -49,7 +49,7 @@ def cut_repeated_text(spark: SparkSession, documents: DataFrame, root: str) -> D
 def mix_to_weights(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents in the proportions that the sources' weights ask for."""
     mix = mixing.mix_sources(documents, jobs.SOURCE_WEIGHTS, block_words=1024)
-    return (mixing.mixed_documents(mix).withColumn("n_chars", F.length("text").cast("long"))
+    return (mixing.mixed_documents(mix, documents).withColumn("n_chars", F.length("text").cast("long"))
             .select(*documents.columns))
 
 

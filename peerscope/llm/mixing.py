@@ -5,7 +5,7 @@ Every output shard draws how many blocks it takes from each source (a multinomia
 The slots of a source are numbered through all shards, and a pseudorandom permutation of
 the source's block indexes turns a slot number into a block; a source that is taken more
 than once gets a new permutation for each pass.  Blocks and slots meet in a join on the
-block index, so no text is sorted or sent to one place.
+block index.  The mix is worked out on sizes alone; texts are shuffled once, to be cut.
 
 Defined cases: a null text has no words; a null source is a source of its own; documents
 without words take no part; repeated rows are documents of their own; an empty table gives
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerscope.llm.tables import WORD, group_key, running_start, stored, stored_for_now
+from peerscope.llm.tables import WORD, group_key, running_start, stored
 
 # Rounds of the index permutation; each swaps about half of all pairs of indexes.
 PERMUTATION_ROUNDS = 12
@@ -27,10 +27,14 @@ PERMUTATION_ROUNDS = 12
 SLOTS_PER_TASK = 100_000
 
 
+# A 128-bit hash of a document's key and text.
+ROW = ["_row_a", "_row_b"]
+
+
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: the input's columns, _source, _size (words) and _start (first word's
-    place in its source).  ``sources``: _source, _rank, source_size, weight, target, blocks
+    """``documents``: the kept columns, _row_a and _row_b (hashes of key and text), _source,
+    _size (words) and _start (first word's place in its source).  ``sources``: _source, _rank, source_size, weight, target, blocks
     and quota (block slots).  ``spans``: the mixed words, one row for each part of a
     document in a taken block: shard, place (order inside the shard), _source, _start,
     round, first (word of the document) and words."""
@@ -40,6 +44,10 @@ class Mix:
     spans: DataFrame
 
 
+def _row(key: str, text: str) -> list[Column]:
+    return [F.xxhash64(F.lit(i), key, text).alias(name) for i, name in enumerate(ROW)]
+
+
 def fill_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Add ``target`` to one row per source with source_size and weight.
 
@@ -129,17 +137,14 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
 
     Sources in code-point order, null last, get the weights in turn, starting over when
     they run out.  The mix takes ``share`` times all words, and no word more than
-    ``max_repeats`` times.  ``keep`` names the columns to carry along (all by default).
+    ``max_repeats`` times.  ``keep`` names the columns to carry along (all but the text
+    by default).
     """
-    carried = documents.columns if keep is None else keep
-    sizes = documents.select(
-        *carried, group_key(source).alias("_source"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("_size"),
-        F.xxhash64(key, text).alias("_tie"))
-    order = [key, "_tie"] if key in carried else ["_tie"]
-    with stored_for_now(sizes, "mix-sizes") as sized:  # it may hold all texts
-        placed = stored(running_start(sized, "_source", order, "_size", sized.count(), "_start")
-                        .drop("_tie"), "mix-documents")
+    carried = [c for c in documents.columns if c != text] if keep is None else keep
+    sizes = stored(documents.select(
+        *carried, *_row(key, text), group_key(source).alias("_source"),
+        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("_size")), "mix-sizes")
+    placed = stored(running_start(sizes, "_source", ROW, "_size", sizes.count(), "_start"), "mix-documents")
 
     ranked = Window.orderBy(F.col("_source") == "null", "_source")
     in_turn = F.array(*[F.lit(float(w)) for w in weights])
@@ -183,8 +188,9 @@ def taken_words(mix: Mix) -> DataFrame:
             .drop("_taken"))
 
 
-def mixed_documents(mix: Mix, text: str = "text") -> DataFrame:
-    """The mix as documents: a row for each unbroken run of words taken in one round.
+def mixed_documents(mix: Mix, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The mix of ``documents`` as documents: a row for each unbroken run of words taken in
+    one round, with the columns that the mix kept and the text.
 
     A document taken whole keeps its text byte for byte; a shorter run keeps the white
     space between its words.  Other columns are repeated.
@@ -197,15 +203,18 @@ def mixed_documents(mix: Mix, text: str = "text") -> DataFrame:
             .agg(F.min("first").alias("first"), F.sum("words").alias("words"))
             .groupBy("_source", "_start")
             .agg(F.sort_array(F.collect_list(F.struct("round", "first", "words"))).alias("_runs")))
-    columns = [c for c in mix.documents.columns if not c.startswith("_")]
-    joined = mix.documents.where("_size > 0").join(runs, ["_source", "_start"])
+    # Repeated rows share one text.
+    same = Window.partitionBy(*ROW).orderBy(*ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    texts = (documents.select(*_row(key, text), F.col(text).alias("_text"))
+             .withColumn("_copy", F.count("*").over(same)).where("_copy = 1"))
+    joined = mix.documents.where("_size > 0").join(runs, ["_source", "_start"]).join(texts, ROW)
     broken = F.exists("_runs", lambda run: run["words"] < F.col("_size"))
     # The one-row explode keeps the word list a column, so it is made once per document.
     words = F.explode(F.array(F.when(broken, F.regexp_extract_all(
-        text, F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0)))))
-    piece = F.transform("_runs", lambda run: F.when(run["words"] == F.col("_size"), F.col(text))
+        "_text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0)))))
+    piece = F.transform("_runs", lambda run: F.when(run["words"] == F.col("_size"), F.col("_text"))
                         .otherwise(F.array_join(F.slice("_words", (run["first"] + 1).cast("int"),
                                                         run["words"].cast("int")), "")))
-    return (joined.withColumn("_words", words)
-            .select(*[c for c in columns if c != text], F.explode(piece).alias(text))
-            .select(*columns))
+    kept = [c for c in mix.documents.columns if not c.startswith("_")]
+    return (joined.withColumn("_words", words).select(*kept, F.explode(piece).alias(text))
+            .select(*[c for c in documents.columns if c == text or c in kept]))

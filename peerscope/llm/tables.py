@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,20 +30,6 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-@contextmanager
-def stored_for_now(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """As ``stored``, but the files go when the block ends: only results that are written
-    inside the block can use the frame."""
-    spark = frame.sparkSession
-    path = new_work_folder(spark, purpose)
-    try:
-        frame.write.parquet(path)
-        yield spark.read.schema(frame.schema).parquet(path)
-    finally:
-        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
-
-
 def small_batches(frame: DataFrame) -> None:
     """Have Spark hand Python a few megabytes of ``frame`` at a time, for this session.
 

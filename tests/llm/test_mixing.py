@@ -46,7 +46,7 @@ def test_mixed_documents_hold_the_taken_words_in_order(spark):
     frame = spark.createDataFrame([(i, t, "xy"[i % 2], 5) for i, t in texts.items()],
                                   "doc_id long, text string, source string, words int")
     mix = mixing.mix_sources(frame, [1, 5], block_words=20)
-    found = mixing.mixed_documents(mix)
+    found = mixing.mixed_documents(mix, frame)
     assert found.columns == frame.columns
     pieces = found.collect()
     assert all(p.text.strip() in texts[p.doc_id] for p in pieces)
@@ -57,6 +57,15 @@ def test_mixed_documents_hold_the_taken_words_in_order(spark):
     assert words == {i: n for i, n in taken.items() if n}
 
 
+def test_repeated_rows_share_a_text_and_are_mixed_each(spark):
+    frame = spark.createDataFrame([(None, "a b c", "x", 1)] * 3 + [(1, "d e", "x", 2)],
+                                  "doc_id long, text string, source string, extra int")
+    pieces = mixing.mixed_documents(mixing.mix_sources(frame, [1], share=2, block_words=1), frame).collect()
+    assert sum(len(p.text.split()) for p in pieces) == 22
+    assert sum(len(p.text.split()) for p in pieces if p.doc_id == 1) == 4
+    assert {(p.doc_id, p.source, p.extra) for p in pieces} == {(None, "x", 1), (1, "x", 2)}
+
+
 def test_index_permutation_is_one_to_one(spark):
     for size in (1, 2, 7, 100, 1000):
         found = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit("k")).alias("x"))
@@ -66,4 +75,4 @@ def test_index_permutation_is_one_to_one(spark):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string, source string")
     mix = mixing.mix_sources(frame, [1])
-    assert mixing.taken_words(mix).count() == 0 and mixing.mixed_documents(mix).count() == 0
+    assert mixing.taken_words(mix).count() == 0 and mixing.mixed_documents(mix, frame).count() == 0
