@@ -5,7 +5,7 @@ Their points are reported side by side and never added together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.config import EM_CODES, EM_TOP_CODE, RuleConfig
@@ -96,6 +96,15 @@ def em_upcoding(mix: DataFrame, providers: DataFrame,
         F.lit(config.upcoding_points).cast("int").alias("upcoding_risk_points"))
 
 
+def variance_points(allowed: Column, mean: Column, peers: Column, config: RuleConfig) -> Column:
+    """Points of an allowed amount far above the mean of enough peers; 0 without any."""
+    above = ratio(allowed - mean, mean)
+    eligible = (peers >= config.variance_min_peers) & (mean > 0)
+    return (F.when(eligible & (above >= config.variance_high), config.variance_high_points)
+            .when(eligible & (above >= config.variance_mid), config.variance_mid_points)
+            .otherwise(0).cast("int"))
+
+
 def peer_variance(lines: DataFrame, providers: DataFrame, procedures: DataFrame,
                   stats: DataFrame, config: RuleConfig = RuleConfig(),
                   extra: tuple[str, ...] = ()) -> DataFrame:
@@ -114,11 +123,7 @@ def peer_variance(lines: DataFrame, providers: DataFrame, procedures: DataFrame,
                     on=list(PEER_KEY)))
     mean_alw = F.col("peer_avg_allowed_amt")
     mean_pay = F.col("peer_avg_payment_amt")
-    v = ratio(F.col(ALW) - mean_alw, mean_alw)
-    eligible = (F.col("peer_group_row_count") >= config.variance_min_peers) & (mean_alw > 0)
-    points = (F.when(eligible & (v >= config.variance_high), F.lit(config.variance_high_points))
-              .when(eligible & (v >= config.variance_mid), F.lit(config.variance_mid_points))
-              .otherwise(F.lit(0)))
+    points = variance_points(F.col(ALW), mean_alw, F.col("peer_group_row_count"), config)
     return joined.select(
         NPI, "rndrg_prvdr_last_org_name", "rndrg_prvdr_first_name", SPECIALTY, HCPCS,
         "hcpcs_desc", "place_of_srvc", SRV, ALW, PAY, "peer_avg_allowed_amt",
@@ -129,7 +134,7 @@ def peer_variance(lines: DataFrame, providers: DataFrame, procedures: DataFrame,
         .alias("allowed_amt_pct_vs_peer"),
         round_half_up(ratio(F.col(PAY) - mean_pay, mean_pay) * 100, 2)
         .alias("payment_amt_pct_vs_peer"),
-        points.cast("int").alias("benchmark_variance_risk_points"), *extra)
+        points.alias("benchmark_variance_risk_points"), *extra)
 
 
 def scored_lines(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,
@@ -157,10 +162,6 @@ def scored_lines(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,
     hit = F.coalesce(markup_eligible()
                      & (ratio(SUB, ALW) > F.col("_baseline") * config.markup_factor),
                      F.lit(False))
-    v = ratio(F.col(ALW) - F.col("_mean"), F.col("_mean"))
-    eligible = (F.col("_peers") >= config.variance_min_peers) & (F.col("_mean") > 0)
-    points = (F.when(eligible & (v >= config.variance_high), F.lit(config.variance_high_points))
-              .when(eligible & (v >= config.variance_mid), F.lit(config.variance_mid_points))
-              .otherwise(F.lit(0)))
+    points = variance_points(F.col(ALW), F.col("_mean"), F.col("_peers"), config)
     return joined.select(NPI, *PROVIDER_ATTRS, HCPCS, *extra, hit.alias("markup_hit"),
-                         points.cast("int").alias("variance_points"))
+                         points.alias("variance_points"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerscope.operators import benchmarks as bm
 from peerscope.operators import profiling as pf
-from peerscope.operators import rules, star
+from peerscope.operators import reviews, rules, star
 from peerscope.operators.scope import STATE_CODE
 from peerscope.operators.standardize import (LINE_COLUMNS, STATE, cleaned, has_keys,
                                              malformed_in_row, rejected_rows as reject)
@@ -159,6 +159,19 @@ def provider_markup_trend(spark: SparkSession, root: str, scope: str | None = No
                                     read_table(spark, root, "landing_files"))
 
 
+def place_aware_variance(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
+    """Every line's variance points beside those it gets among peers in its own place of
+    service, showing which flags come from pooling office and facility."""
+    m = ScopeModel(spark, root, scope)
+    return reviews.place_aware_variance(m.variance, m.lines, m.providers, m.config)
+
+
+def excess_allowed_by_provider(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
+    """Per provider, the dollars allowed above peer level on its variance-flagged lines."""
+    m = ScopeModel(spark, root, scope)
+    return reviews.excess_allowed(m.variance, m.lines)
+
+
 def scope_comparison(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Markup flags of each (NPI, code) with peers pooled over the scope against flags with
     each state scored alone, showing which flags depend on pooling states."""
