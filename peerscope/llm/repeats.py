@@ -220,6 +220,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, text: str = "text",
                              hashlib.sha256(rest).hexdigest()))
             yield pd.DataFrame(rows, columns=["rest", "removed", "runs", "sha256"])
 
+    # Else Spark cuts again for a filter on the result, in a second Python process per core.
+    cut = cut.asNondeterministic()
     done = (keyed.join(ranges, ["_a", "_b"], "left").withColumn("_cut", cut(text, "_first", "_last"))
             .withColumns({"_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("long"),
                           "_removed": F.col("_cut.removed"), "_runs": F.col("_cut.runs"),
