@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from peerscope.plans import analysis, audit, jobs, reporting, warehouse
+from peerscope.plans import analysis, audit, jobs, reporting, upkeep, warehouse
 
-MODULES = (jobs, audit, reporting, warehouse, analysis)
+MODULES = (jobs, audit, reporting, warehouse, upkeep, analysis)
 
 
 def available_jobs() -> dict:
