@@ -24,3 +24,20 @@ def test_rare_expressions_are_found_in_held_out_texts(spark):
     assert sum(right) >= 0.98 * len(right)
     one_class = toxicity.score_toxicity(frame, marks.where("toxic = 0"), F.lit(True))
     assert one_class.where("_score > 0.01").count() == 0
+
+
+def test_expressions_seen_a_few_times_in_much_text_count(spark):
+    rng = random.Random(4)
+    # Made-up names, and insults that end in another letter; each is in about three labelled texts.
+    letters, marks = "bcdfghjklmnpqrstvwxz", ([], [])
+    for _ in range(350):
+        stem = "".join(rng.choices(letters, k=6))
+        for words, end in zip(marks, rng.sample(letters, 2)):
+            words.append(stem + end)
+    rows = [(i, marks[i % 2][i // 2 % 350]) for i in range(2600)]
+    rows += [(i, "ra tomi lensor padu ke " * 20_000) for i in range(3000, 3024)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows if not 2200 <= i < 2600], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(frame, labels, F.lit(True)).where("doc_id between 2200 and 2599").collect()
+    right = [(r._score >= 0.5) == (r.doc_id % 2 == 1) for r in found]
+    assert len(right) == 400 and sum(right) >= 0.9 * len(right)
