@@ -2,7 +2,7 @@
 
 Each text is measured on its own: words, symbols, repeated lines and repeated three-word
 sequences.  Then its lines are compared with those of other documents of the same host: a
-line that very many different documents hold is boilerplate.  A document that consists
+line that a good share of its different documents hold is boilerplate, however large the host.  A document that consists
 mostly of boilerplate is depleted and rejected; others keep their verdict.
 
 Everything runs as Spark expressions.  Lines travel as hashes; counts of different
@@ -21,8 +21,9 @@ from peerscope.llm.tables import WORD, group_key, stored
 
 SYMBOLS = "[^#*$%&|<>]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# A line is boilerplate if more documents of the host hold it than this number and this share.
-MOST_DOCUMENTS, MOST_SHARE = 100, 0.01
+# A line is boilerplate if more documents of the host hold it than this share.  The number only
+# keeps a line that a few documents happen to share from counting on a tiny host.
+MOST_DOCUMENTS, MOST_SHARE = 4, 0.01
 # The least share of words that must remain without boilerplate.
 LEAST_REMAINING = 0.5
 

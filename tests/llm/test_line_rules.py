@@ -20,8 +20,7 @@ def plain(text):
             len(lines) - len(set(lines)), len(covered), failed)
 
 
-def test_measures_and_boilerplate(spark, monkeypatch):
-    monkeypatch.setattr(line_rules, "MOST_DOCUMENTS", 5)
+def test_measures_and_boilerplate(spark):
     own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
     menu = "Home  About us Contact " + own("menu", 60)
     texts = [None, "", "\n \t\n", "a b", "a b c a b c", "x " * 200, "#|# <b> 100% 😀 é\n\n" * 40,
@@ -40,3 +39,12 @@ def test_measures_and_boilerplate(spark, monkeypatch):
                 r._base_failed) == plain(by_id[r.doc_id]), r.doc_id
         assert r._kept == (not r._base_failed and not 100 <= r.doc_id < 200), r.doc_id
     assert line_rules.judge(frame.limit(0)).count() == 0
+
+
+def test_boilerplate_is_the_same_at_every_host_size(spark):
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    rows = [(size * 10 + i, f"{own('menu', 60)}\n{own(i, 10)}" if i % 10 == 0 else own(i, 70), f"h{size}")
+            for size in (50, 500, 2000) for i in range(size)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {(r.source, r._kept, r["count"]) for r in line_rules.judge(frame).groupBy("source", "_kept").count().collect()}
+    assert kept == {(f"h{size}", kept, size * part // 10) for size in (50, 500, 2000) for kept, part in ((True, 9), (False, 1))}
