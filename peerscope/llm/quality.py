@@ -1,13 +1,15 @@
 """Quality scores from random-indexing word vectors and a small neural network.
 
-Words are told apart by their form (letter case, digits, punctuation and length) and by
-whether they repeat the word before.  Each form has a fixed sparse random index vector, and
-its word vector is the sum of the index vectors of its neighbours over the whole corpus: forms
-used alike get alike vectors, without any matrix to factorise.  A text is the mean of its
-word vectors.  A network with one hidden layer is fitted on labelled texts, and a temperature
-fitted on texts that the training leaves out makes its outputs probabilities.
-
-The vectors are counted over all documents; each task sends one table of fixed size.  The
+Each word has a fixed sparse random index vector, made from its hash, and its word vector is the
+sum of the index vectors of its neighbours over the whole corpus: words used alike get alike
+vectors, without any matrix to factorise.  The same is done for word forms (letter case, digits,
+punctuation, length, and whether a word repeats the one before), of which there are few.  A text
+is the mean of its word vectors beside that of its form vectors.  A network with one hidden layer
+is fitted on labelled texts, and a temperature fitted on texts that the training leaves out
+makes its outputs probabilities.
+
+All vectors are counted over all documents.  Word vectors stay in a table that grows with the
+vocabulary; texts are dealt to blocks, and each block fetches the vectors of its own words.  The
 network trains on a bounded sample (TRAINING_ROWS) of the labelled documents.
 
 Defined cases: a null text is an empty one and scores as a text without any word; repeated
@@ -22,11 +24,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.llm.labelled import labelled_texts
-from peerscope.llm.tables import small_batches
+from peerscope.llm.tables import WORD, small_batches, stored
 
 # Cells for word forms, size of a word vector, non-zero entries of an index vector.
 FORMS, SIZE, NONZERO = 2048, 64, 6
@@ -36,6 +39,9 @@ SHAPES = bytes(97 if 97 <= c < 123 or c > 127 else 65 if 65 <= c < 91 else 48 if
                for c in range(256))
 # Characters of a text that are turned to forms at a time.
 SLICE = 1 << 20
+# About so many words are summed at a time, and so many bytes of text make a block.
+WORDS_AT_ONCE, BLOCK_BYTES = 1 << 19, 8 << 20
+SUMS = [f"v{i}" for i in range(SIZE)]
 
 
 def forms(text: str | None) -> Iterator[np.ndarray]:
@@ -61,7 +67,7 @@ def index_vectors() -> np.ndarray:
     return table
 
 
-def word_vectors(documents: DataFrame, text: str = "text") -> np.ndarray:
+def form_vectors(documents: DataFrame, text: str = "text") -> np.ndarray:
     """The vector of each form, from its neighbours in all documents, scaled to length 1."""
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.zeros(FORMS * FORMS, np.int64)
@@ -89,6 +95,75 @@ def word_vectors(documents: DataFrame, text: str = "text") -> np.ndarray:
     return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
 
 
+def hashed_words(text: str) -> Column:
+    """The hash of every word of a text, in order and without regard to case."""
+    return F.transform(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0)),
+                       lambda word: F.xxhash64(word))
+
+
+def neighbour_sums(words: np.ndarray, text: np.ndarray) -> pa.Table:
+    """Each different word, and the sum of its neighbours' index vectors within a text."""
+    at, different = pd.factorize(words)
+    bits = different.astype(np.uint64)
+    near = np.flatnonzero(text[1:] == text[:-1])
+    own, other = np.concatenate([at[near], at[near + 1]]), np.concatenate([at[near + 1], at[near]])
+    sums = np.zeros(len(different) * SIZE)
+    for k in range(NONZERO):  # a place and a sign from seven bits of the hash
+        entry = (bits >> np.uint64(7 * k)).astype(np.int64)
+        sums += np.bincount(own * SIZE + (entry % SIZE)[other], (1 - 2 * (entry // SIZE % 2))[other], len(sums))
+    sums = sums.astype(np.int64).reshape(-1, SIZE)
+    return pa.table([pa.array(different), *map(pa.array, sums.T)], names=["word", *SUMS])
+
+
+def word_vectors(documents: DataFrame, text: str = "text") -> DataFrame:
+    """word (its hash) and the entries of its vector, from its neighbours in all documents."""
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, texts = [], 0, 0
+        for batch in batches:
+            for row in range(len(batch)):
+                words = batch["words"][row].values.to_numpy()
+                held.append((words, np.full(len(words), texts)))
+                size, texts = size + len(words), texts + 1
+                if size > WORDS_AT_ONCE:
+                    yield from neighbour_sums(*map(np.concatenate, zip(*held))).to_batches(10_000)
+                    held, size = [], 0
+        if size:
+            yield from neighbour_sums(*map(np.concatenate, zip(*held))).to_batches(10_000)
+
+    return stored(documents.select(hashed_words(text).alias("words"))
+                  .mapInArrow(neighbours, ", ".join(f"{name} long" for name in ["word", *SUMS]))
+                  .groupBy("word").agg(*[F.sum(name).alias(name) for name in SUMS]), "word-vectors")
+
+
+def with_words(documents: DataFrame, vectors: DataFrame, key: str, text: str) -> DataFrame:
+    """``documents`` with _words: the mean of the vectors of each text's words, scaled to length 1."""
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    dealt = (documents.withColumn("_block", F.pmod(F.xxhash64(key, text), F.lit(blocks)))
+             .repartition(blocks, "_block").withColumn("_words", hashed_words(text)))
+
+    def ask(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        words = pa.chunked_array([c.flatten() for c in rows["_words"].chunks], pa.int64()).unique()
+        return pa.table({"_block": pa.array(np.full(len(words), block[0].as_py(), np.int64)), "word": words})
+
+    def pool(rows: pa.Table, known: pa.Table) -> pa.Table:
+        index = pd.Index(known["word"].to_numpy())
+        table = np.column_stack([known[name].to_numpy().astype(np.float32) for name in SUMS])
+        table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+        means = np.zeros((len(rows), SIZE))
+        for i, words in enumerate(rows["_words"]):
+            at = index.get_indexer(words.values.to_numpy())
+            for start in range(0, len(at), SLICE):
+                means[i] += table[at[start:start + SLICE]].sum(axis=0, dtype=float) / len(at)
+        kind = pa.list_(pa.field("element", pa.float64()))
+        return rows.drop_columns(["_block", "_words"]).append_column("_words", pa.array(list(means), kind))
+
+    asked = dealt.groupBy("_block").applyInArrow(ask, "_block long, word long")
+    schema = documents.withColumn("_words", F.lit(None).cast("array<double>")).schema
+    return (dealt.groupBy("_block").cogroup(asked.join(vectors, "word").groupBy("_block"))
+            .applyInArrow(pool, schema))
+
+
 @dataclass
 class Network:
     """Layers of the network; ``scale`` standardises its input."""
@@ -137,18 +212,6 @@ def train(x: np.ndarray, y: np.ndarray, held_back: np.ndarray, epochs: int = 60)
     return net
 
 
-def pooled(documents: DataFrame, vectors: np.ndarray, text: str) -> DataFrame:
-    """``documents`` with _vector: the mean word vector of each text."""
-    shared = documents.sparkSession.sparkContext.broadcast(vectors)
-
-    @F.pandas_udf("array<double>")
-    def pool(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([pool_text(t, shared.value) for t in batch])
-
-    return documents.withColumn("_vector", pool(text))
-
-
 def pool_text(text: str | None, vectors: np.ndarray) -> np.ndarray:
     counts = sum((np.bincount(cells, minlength=FORMS) for cells in forms(text)), np.zeros(FORMS))
     return counts @ vectors / max(1.0, counts.sum())
@@ -159,20 +222,26 @@ def score_quality(documents: DataFrame, labels: DataFrame, usable: Column, label
     """``documents`` with _score: how likely each text is of good quality, learnt from the
     labels of the documents whose ``key`` is ``usable``."""
     small_batches(documents)
-    vectors = word_vectors(documents, text)
+    vectors, words = form_vectors(documents, text), word_vectors(documents, text)
     sample = (labelled_texts(documents, labels, label, usable, key, text)
               .orderBy(F.xxhash64(F.lit(2), key)).limit(TRAINING_ROWS)
               .withColumn("part", F.pmod(F.xxhash64(key), F.lit(CALIBRATION_PART))))
-    known = pooled(sample, vectors, "text").select("_vector", "label", "part").toPandas()
-    x = np.array(known["_vector"].tolist(), float).reshape(-1, SIZE)
+    known = with_words(stored(sample, "quality-sample"), words, key, "text")
+    shared = documents.sparkSession.sparkContext.broadcast(vectors)
+
+    @F.pandas_udf("array<double>")
+    def form_means(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([pool_text(t, shared.value) for t in batch])
+
+    known = known.select(F.concat(form_means("text"), "_words").alias("x"), "label", "part").toPandas()
+    x = np.array(known["x"].tolist(), float).reshape(-1, 2 * SIZE)
     net = train(x, known["label"].to_numpy(float), known["part"].to_numpy() == 0)
-    shared = documents.sparkSession.sparkContext.broadcast((vectors, net))
 
     @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table, network = shared.value
-        for batch in texts:
-            features = np.array([pool_text(t, table) for t in batch], float).reshape(-1, SIZE)
-            yield pd.Series(network.score(features))
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, means in batches:
+            features = [np.concatenate([pool_text(t, shared.value), m]) for t, m in zip(texts, means)]
+            yield pd.Series(net.score(np.array(features, float).reshape(-1, 2 * SIZE)))
 
-    return documents.withColumn("_score", score(text))
+    return with_words(documents, words, key, text).withColumn("_score", score(text, "_words")).drop("_words")

@@ -20,3 +20,14 @@ def test_held_out_accuracy(spark):
     assert sum(right) >= 0.97 * len(right)
     unknown = quality.score_quality(frame, labels.limit(0), F.lit(True))
     assert unknown.where("abs(_score - 0.5) > 1e-9").count() == 0
+
+
+def test_vocabulary_alone_tells_quality(spark):
+    rng = random.Random(3)
+    good, bad = (["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)] for _ in range(2))
+    rows = [(i, " ".join(rng.choices((bad, good)[i % 2], k=40))) for i in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    found = quality.score_quality(frame, labels, F.lit(True)).where("doc_id >= 600").collect()
+    right = [(r._score >= 0.5) == (r.doc_id % 2 == 1) for r in found]
+    assert len(right) == 300 and sum(right) >= 0.97 * len(right)
