@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm import (line_rules, mixing, neighbours, packing, quality, repeats, simhash,
-                           token_counts, toxicity, training_order)
+from peerscope.llm import (clustering, jaccard, line_rules, mixing, neighbours, packing, phrases, quality, repeats,
+                           simhash, token_counts, toxicity, training_order)
 from peerscope.llm.tables import read_table
 from peerscope.session import new_work_folder
 
@@ -93,3 +93,18 @@ def training_files(spark: SparkSession, root: str) -> DataFrame:
     """Index of the documents' token sequences, written to files in training order."""
     return training_order.write_in_order(read_table(spark, root, "documents"),
                                          new_work_folder(spark, "training-order"), tokenizer("word_bpe_49k.json"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector of 64 components, among 16 found by three rounds of k-means."""
+    return clustering.cluster_vectors(read_table(spark, root, "embeddings"), clusters=16, rounds=3, size=64, scale=64)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of texts that share nine tenths of their three-word shingles."""
+    return jaccard.similar_documents(read_table(spark, root, "documents"), percent=90, shingle_words=3)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words of each language."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"), least=30, most=2000, covered=80)

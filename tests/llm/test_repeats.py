@@ -44,6 +44,37 @@ def test_matches_brute_force(spark, monkeypatch, slice_starts):
     assert [(r._bytes, r._removed, r._runs, r._sha256) for r in found] == brute_force(texts, 400)
 
 
+def test_short_lengths_match_brute_force(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abc", k=rng.randint(0, 60))) for _ in range(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for length in (1, 7, 20):
+        found = repeats.remove_repeats(frame, length, keep_text=False).orderBy("doc_id").collect()
+        assert [(r._bytes, r._removed, r._runs, r._sha256) for r in found] == brute_force(texts, length)
+
+
+def test_repeated_words_go_whatever_parts_them(spark):
+    rng = random.Random(3)
+    passages = [[f"é{i}x{k}" for k in range(n)] for i, n in enumerate((50, 51, 52, 90))]
+    texts = [None, "", "word"]
+    for i in range(60):
+        own = lambda: [f"d{i}w{rng.random()}" for _ in range(rng.randint(0, 70))]
+        texts.append("".join(w + rng.choice(["  ", " ", "\n"]) for w in own() + rng.choice(passages) + own()))
+    split = [(t or "").split() for t in texts]
+    starts = {}
+    for words in split:
+        for i in range(len(words) - 50):
+            starts[tuple(words[i:i + 51])] = starts.get(tuple(words[i:i + 51]), 0) + 1
+    left = []
+    for words in split:
+        gone = {i + k for i in range(len(words) - 50) if starts[tuple(words[i:i + 51])] > 1 for k in range(51)}
+        left.append([w for i, w in enumerate(words) if i not in gone])
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeats.remove_repeats(frame.repartition(3), 51, by_words=True).orderBy("doc_id").collect()
+    assert [(r.text or "").split() for r in found] == left
+    assert any(r._removed for r in found) and found[0].text is None
+
+
 def test_text_that_remains(spark):
     shared = "".join(f"sentence number {i}. " for i in range(40))
     frame = spark.createDataFrame([(1, "é first " + shared), (2, shared + "second é"), (3, None), (4, "own")],
