@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, root: str) -> Da
 
 
 def cut_repeated_text(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere; those left without a word go."""
-    cut = repeats.remove_repeats(documents, length=400)
+    """Documents without passages of over 50 words that occur elsewhere; those left without a word go."""
+    cut = repeats.remove_repeats(documents, length=51, by_words=True)
     return (cut.where((F.col("_removed") == 0) | F.col("text").rlike(WORD))
             .withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text").cast("long"))
                         .otherwise(F.col("n_chars")))
