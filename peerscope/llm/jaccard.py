@@ -6,12 +6,14 @@ are ordered rare ones first.  Two sets with similarity t then share a shingle am
 ruled out
 
 - by length: the smaller set must reach t times the larger one,
-- by position: what stands before and behind the shared shingle bounds the overlap,
+- by position: what stands behind the shared shingle, and those before it that other sets have
+  too, bound the overlap,
 - by suffix: shingles are dealt into parts by hash, and parts of different size must differ.
 
 What is left is verified on the texts, each pair once.  To join a group of near copies, not
-all of its pairs are needed: first every class tries one partner a round, which unites nearly
-all of the group.  Then all remaining pairs between different groups are tried, so no link that
+all of its pairs are needed: first every class tries one partner a round, at first the one with
+the most shingles that others have, as the text that all were made from.  That unites nearly all
+of the group.  Then all remaining pairs between different groups are tried, so no link that
 matters is lost.
 
 Rare means holding a rare word.  The common words are counted over all texts, and those that
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscope.llm.components import connected_components
@@ -37,7 +39,9 @@ from peerscope.llm.words import LOWER, mixed, runs, words
 
 COMMON_WORDS = 1 << 18
 # Parts that a set's shingles are dealt into, and rounds in which each class tries one partner.
-PARTS, PARTNER_ROUNDS = 32, 3
+PARTS, PARTNER_ROUNDS = 32, 2
+# Columns of the second class of a pair.
+OTHER = {"node": "b", "group": "other", "n": "m", "i": "j", "k": "l"}
 SET = "_n long, _set_a long, _set_b long, _parts array<int>, _prefix array<long>"
 
 
@@ -113,9 +117,11 @@ def text_keys(text: str) -> list[Column]:
 
 
 def may_match(percent: int) -> Column:
-    """Length and positional filter for a shingle that stands at ``i`` of ``n`` and ``j`` of ``m``."""
-    n, m, i, j = (F.col(c) for c in "nmij")
-    overlap = F.least(i, j) + 1 + F.least(n - i, m - j) - 1
+    """Length and positional filter for a shingle that stands at ``i`` of ``n`` and ``j`` of ``m``.
+
+    Before it stand ``k`` and ``l`` shingles that occur in other sets too."""
+    n, m, i, j, k, l = (F.col(c) for c in "nmijkl")
+    overlap = F.least(k, l) + F.least(n - i, m - j)
     return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
             & (overlap * (100 + percent) >= (n + m) * percent))
 
@@ -123,12 +129,13 @@ def may_match(percent: int) -> Column:
 def partners(shared: DataFrame, percent: int, turn: int) -> DataFrame:
     """a and b: for every class at most one class of another group to be linked with.
 
-    Each shingle's classes look to one of them, drawn anew each turn; a class takes the partner
-    that most of its shingles lead to.
+    Each shingle's classes look to one of them, drawn anew in later turns; a class takes the
+    partner that most of its shingles lead to.
     """
-    first = F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("at"), "node", "group", "n", "i"))
+    order = F.xxhash64(F.lit(turn), "node") if turn else F.col("own")
+    first = F.max(F.struct(order.alias("at"), "node", "group", "n", "i", "k"))
     heads = shared.groupBy("shingle").agg(first.alias("h")).select(
-        "shingle", F.col("h.node").alias("b"), F.col("h.group").alias("other"), F.col("h.n").alias("m"), F.col("h.i").alias("j"))
+        "shingle", *[F.col(f"h.{c}").alias(name) for c, name in OTHER.items()])
     votes = (shared.join(heads, "shingle").where(F.col("group") != F.col("other")).where(may_match(percent))
              .groupBy(F.col("node").alias("a"), "b").count())
     return votes.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
@@ -136,8 +143,7 @@ def partners(shared: DataFrame, percent: int, turn: int) -> DataFrame:
 
 def remaining_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """a and b: all pairs of classes of different groups that the filters leave."""
-    other = shared.select("shingle", F.col("node").alias("b"), F.col("group").alias("other"),
-                          F.col("n").alias("m"), F.col("i").alias("j"))
+    other = shared.select("shingle", *[F.col(c).alias(name) for c, name in OTHER.items()])
     return (shared.join(other, "shingle").where((F.col("group") < F.col("other")) & may_match(percent))
             .select(F.col("node").alias("a"), "b").distinct())
 
@@ -187,7 +193,9 @@ def similar_documents(documents: DataFrame, percent: int = 80, shingle_words: in
         .withColumn("node", F.monotonically_increasing_id()), "set-classes")
     entries = classes.select(F.posexplode("_prefix").alias("i", "shingle"), "node", F.col("_n").alias("n"))
     twice = entries.groupBy("shingle").agg(F.count("*").alias("_count")).where("_count > 1").select("shingle")
-    shared = stored(entries.join(twice, "shingle"), "shared-shingles")
+    own = Window.partitionBy("node")
+    shared = stored(entries.join(twice, "shingle").withColumns({
+        "k": F.row_number().over(own.orderBy("i")) - 1, "own": F.count("*").over(own)}), "shared-shingles")
     wanted = shared.select("node").distinct().join(classes.select("node", "_at.*"), "node")
     texts = stored(documents.select(*text_keys(text), F.col(text).alias("text")).join(wanted, ["_text_a", "_text_b"])
                    .groupBy("node").agg(F.first("text").alias("text")), "compared-texts")
