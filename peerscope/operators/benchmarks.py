@@ -24,6 +24,7 @@ PEER_KEY = (SPECIALTY, HCPCS)
 BENCHMARK_MEASURES = ("peer_avg_submitted_charge", "peer_avg_allowed_amt",
                       "peer_avg_payment_amt", "peer_avg_markup_ratio", "peer_row_count")
 BENCHMARK_COLUMNS = (*PEER_KEY, *BENCHMARK_MEASURES)
+SUM_COLUMNS = ("n", "s_sub", "s_alw", "s_pay", "n_pay", "s_ratio")
 PEER_STATS_COLUMNS = (*PEER_KEY, "peer_avg_allowed_amt", "peer_avg_payment_amt",
                       "peer_avg_services", "peer_group_row_count")
 
@@ -43,16 +44,20 @@ def variance_eligible() -> Column:
     return F.col(ALW).isNotNull() & F.col(PAY).isNotNull() & F.col(SRV).isNotNull()
 
 
-def _markup_measures(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Benchmark measures of markup-eligible ``lines`` grouped by ``keys``."""
-    grouped = (lines.where(markup_eligible()).groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(as_exact(SUB)).alias("s_sub"),
-                    F.sum(as_exact(ALW)).alias("s_alw"),
-                    F.sum(as_exact(PAY)).alias("s_pay"),
-                    F.count(PAY).alias("n_pay"),
-                    F.sum(as_exact(ratio(SUB, ALW))).alias("s_ratio")))
-    return grouped.select(
+def _markup_sums(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts and exact sums (SUM_COLUMNS) of markup-eligible ``lines`` grouped by ``keys``."""
+    return (lines.where(markup_eligible()).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(as_exact(SUB)).alias("s_sub"),
+                 F.sum(as_exact(ALW)).alias("s_alw"),
+                 F.sum(as_exact(PAY)).alias("s_pay"),
+                 F.count(PAY).alias("n_pay"),
+                 F.sum(as_exact(ratio(SUB, ALW))).alias("s_ratio")))
+
+
+def measures_of(sums: DataFrame, keys: list[str] | tuple[str, ...] = PEER_KEY) -> DataFrame:
+    """Benchmark measures from the counts and sums of each group."""
+    return sums.select(
         *keys,
         round_half_up(mean_of(F.col("s_sub"), F.col("n")), 4).alias("peer_avg_submitted_charge"),
         round_half_up(mean_of(F.col("s_alw"), F.col("n")), 4).alias("peer_avg_allowed_amt"),
@@ -62,13 +67,30 @@ def _markup_measures(lines: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def specialty_of(providers: DataFrame, keys: tuple[str, ...] = (NPI,)) -> DataFrame:
-    """The provider dimension's specialty by key, broadcast when its count is small."""
+    """The provider dimension's specialty by key."""
     return providers.select(*keys, SPECIALTY)
 
 
 def benchmarks_by_line(lines: DataFrame) -> DataFrame:
     """Benchmarks keyed by each line's own specialty (lines with a NULL one are skipped)."""
-    return _markup_measures(lines.where(F.col(SPECIALTY).isNotNull()), list(PEER_KEY))
+    return measures_of(_markup_sums(lines.where(F.col(SPECIALTY).isNotNull()), list(PEER_KEY)))
+
+
+def peer_sums(lines: DataFrame, providers: DataFrame, partition: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and exact sums behind the benchmarks, by the provider dimension's specialty.
+
+    Sums of separate deliveries add up to those of all their lines (``added_sums``).
+    """
+    part = list(partition)
+    eligible = lines.where(markup_eligible()).select(*part, NPI, HCPCS, SUB, ALW, PAY)
+    joined = (eligible.join(specialty_of(providers, (*part, NPI)), on=part + [NPI])
+              .where(F.col(SPECIALTY).isNotNull()))
+    return _markup_sums(joined, part + list(PEER_KEY))
+
+
+def added_sums(sums: DataFrame) -> DataFrame:
+    """One row per peer group from the sums of several deliveries."""
+    return sums.groupBy(*PEER_KEY).agg(*[F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in SUM_COLUMNS])
 
 
 def benchmarks_by_provider(lines: DataFrame, providers: DataFrame,
@@ -78,11 +100,7 @@ def benchmarks_by_provider(lines: DataFrame, providers: DataFrame,
     ``partition`` adds leading key columns (such as a state) present on both inputs, so
     several independent scopes are computed in one pass.
     """
-    part = list(partition)
-    eligible = lines.where(markup_eligible()).select(*part, NPI, HCPCS, SUB, ALW, PAY)
-    joined = (eligible.join(specialty_of(providers, (*part, NPI)), on=part + [NPI])
-              .where(F.col(SPECIALTY).isNotNull()))
-    return _markup_measures(joined, part + list(PEER_KEY))
+    return measures_of(peer_sums(lines, providers, partition), (*partition, *PEER_KEY))
 
 
 def peer_stats(lines: DataFrame, providers: DataFrame) -> DataFrame:

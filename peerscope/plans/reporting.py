@@ -87,11 +87,17 @@ def write_memo_batch(spark: SparkSession, root: str, out: str, n: int = TOP_N,
     The memo table is stored first (``out/memos.parquet``), so files and the returned rows
     come from the same materialization.  No anomalies give no rows and no files.
     """
-    when = run_time or dt.datetime.now()
-    codes = parse_scope(scope)
+    return store_memos(top_anomalies(spark, root, n, scope), read_table(spark, root, NARRATIVES), out,
+                       scope, run_time, use_external)
+
+
+def store_memos(top: DataFrame, narratives: DataFrame, out: str, scope: str | None = None,
+                run_time: dt.datetime | None = None, use_external: bool = True) -> DataFrame:
+    """Write a memo for each row of ``top`` (top anomalies) under ``out`` and return the memos."""
+    when, codes, spark = run_time or dt.datetime.now(), parse_scope(scope), top.sparkSession
     # At most n rows; materialized once because four branches of the memo plan read them.
-    top = top_anomalies(spark, root, n, scope).checkpoint(eager=True)
-    prov = _provenance(top, read_table(spark, root, NARRATIVES), use_external)
+    top = top.checkpoint(eager=True)
+    prov = _provenance(top, narratives, use_external)
     docs = rp.memo_documents(top, rp.memo_fields(top, prov), prov, rp.memo_ids(top, codes, when),
                              when)
     table = f"{out.rstrip('/')}/memos.parquet"

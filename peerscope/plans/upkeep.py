@@ -16,7 +16,7 @@ from peerscope.operators.legacy import LEGACY_TO_CANONICAL, rename_legacy
 from peerscope.operators.scope import SCOPE_KEY, requested_text
 from peerscope.plans.core import ScopeModel
 from peerscope.plans.warehouse import refresh_derived
-from peerscope.session import new_work_folder
+from peerscope.session import new_run_id, new_work_folder, path_exists
 from peerscope.sources import warehouse_store as store
 from peerscope.sources.extracts import read_table
 
@@ -39,7 +39,7 @@ def correction_rescore(spark: SparkSession, root: str, scope: str | None = None,
     The new run also keeps the superseded lines, in a table of their own.
     """
     model = ScopeModel(spark, root, scope, config=config)
-    target, run = new_work_folder(spark, "corrected-warehouse"), store.new_run_id()
+    target, run = new_work_folder(spark, "corrected-warehouse"), new_run_id()
     marked = store.write_table(reviews.mark_current(model.lines, read_table(spark, root, "landing_files")),
                                target, run, "standardized_lines")
     current = marked.where("is_current")
@@ -72,7 +72,7 @@ def migrate_legacy_names(spark: SparkSession, target: str) -> DataFrame:
     Returns a row per renamed column.  Values, types and other columns stay; where no column
     has a legacy name, nothing is written and there are no rows.
     """
-    run, new = store.latest_run(spark, target), store.new_run_id()
+    run, new = store.latest_run(spark, target), new_run_id()
     tables = store.read_warehouse(spark, target, run).tables()
     renames = {name: {c: LEGACY_TO_CANONICAL[c] for c in frame.columns if c in LEGACY_TO_CANONICAL}
                for name, frame in tables.items()}
@@ -102,9 +102,10 @@ def repair_warehouse(spark: SparkSession, target: str, config: RuleConfig = Rule
     base, actions = store.base_run(spark, target, run), {store.BENCHMARKS: "rebuilt"}
     for name, schema in TABLE_SCHEMAS.items():
         actions[name] = "kept"
-        if not store.path_exists(spark, store.table_path(target, base, name)):
-            store.write_table(spark.createDataFrame([], schema), target, base, name)
-            actions[name] = "created"
+        for part in base.split(","):
+            if not path_exists(spark, store.table_path(target, part, name)):
+                store.write_table(spark.createDataFrame([], schema), target, part, name)
+                actions[name] = "created"
     refresh_derived(spark, target, config)
     repaired = store.read_warehouse(spark, target)
     counts = (quality.table_census(repaired).withColumnRenamed("table_name", "object_name")

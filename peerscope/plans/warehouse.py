@@ -1,4 +1,4 @@
-"""Warehouse jobs: scoped load, reload with insert-if-absent dimensions, derived refresh.
+"""Warehouse jobs: scoped load, reload with insert-if-absent dimensions, append, derived refresh.
 
 A load standardizes the extracts once into a staging table of the run, then builds every
 warehouse table from that staged copy, so the raw extracts are scanned once and every
@@ -22,7 +22,7 @@ from peerscope.operators.scope import scope_guard as guard_frame
 from peerscope.operators.scope import scope_tag
 from peerscope.operators.standardize import standardize
 from peerscope.plans.core import ScopeModel
-from peerscope.session import new_work_folder
+from peerscope.session import new_run_id, new_work_folder
 from peerscope.sources import warehouse_store as store
 from peerscope.sources.extracts import read_resolved_extracts, read_table
 
@@ -52,24 +52,26 @@ def check_scope(metadata: DataFrame | None, scope) -> tuple[tuple[str, ...], str
 def load_warehouse(spark: SparkSession, root: str, target: str, scope=None,
                    strict: bool = False, stored_providers: DataFrame | None = None,
                    stored_metadata: DataFrame | None = None,
-                   computed_at: dt.datetime | None = None) -> LoadResult:
-    """Load the extracts under ``root`` into the warehouse folder ``target``.
+                   computed_at: dt.datetime | None = None,
+                   resolved: DataFrame | None = None) -> LoadResult:
+    """Load the extracts under ``root``, or the ``resolved`` rows, into the warehouse folder ``target``.
 
     With ``stored_providers`` (or a previous run in ``target``) dimensions are merged
     insert-if-absent: stored rows keep their attributes and new keys are added.  Facts and
     benchmarks are always replaced.  Returns the written facts and the load counts.
     """
-    previous = store.latest_run(spark, target)
+    turn, previous = store.next_turn(spark, target), store.latest_run(spark, target)
     metadata = stored_metadata if stored_metadata is not None else \
         store.current_metadata(spark, target)
     codes, recorded = check_scope(metadata, scope)
     old = store.read_warehouse(spark, target, previous) if previous else None
     if stored_providers is None and old is not None:
         stored_providers = old.providers
-    run_id = store.new_run_id()
+    run_id = new_run_id()
 
     read_obs, kept_obs = Observation("rows_read"), Observation("rows_extracted")
-    resolved = read_resolved_extracts(spark, root).observe(read_obs, F.count(F.lit(1)).alias("n"))
+    resolved = read_resolved_extracts(spark, root) if resolved is None else resolved
+    resolved = resolved.observe(read_obs, F.count(F.lit(1)).alias("n"))
     lines_out = standardize(resolved, codes, strict).observe(
         kept_obs, F.count(F.lit(1)).alias("n"))
     lines = store.write_table(lines_out, target, run_id, STAGE)
@@ -88,9 +90,9 @@ def load_warehouse(spark: SparkSession, root: str, target: str, scope=None,
     geography = store.write_table(geography, target, run_id, "dim_geography")
     facts = store.write_table(star.fact_services(lines), target, run_id, "fact_provider_services")
     when = F.lit(computed_at).cast("timestamp") if computed_at else F.current_timestamp()
-    benchmarks = store.write_table(
-        bm.stamp_benchmarks(bm.benchmarks_by_provider(facts, providers), when),
-        target, run_id, "dim_benchmarks")
+    sums = store.write_table(bm.peer_sums(facts, providers), target, run_id, store.SUMS)
+    benchmarks = store.write_table(bm.stamp_benchmarks(bm.measures_of(sums), when), target, run_id, store.BENCHMARKS)
+    store.write_table(loaded_files(lines), target, run_id, store.LOADED_FILES)
 
     stats = {
         "rows_read": int(read_obs.get["n"]),
@@ -103,10 +105,60 @@ def load_warehouse(spark: SparkSession, root: str, target: str, scope=None,
     }
     entries = {SCOPE_KEY: requested_text(codes), "scope_tag": scope_tag(codes),
                "run_id": run_id, **{k: str(v) for k, v in stats.items()}}
+    store.take_turn(spark, turn)
     store.write_metadata(spark, target, run_id, entries)
     return LoadResult(run_id, facts, stats, recorded)
 
 
+def loaded_files(lines: DataFrame) -> DataFrame:
+    """The delivered files that ``lines`` come from."""
+    return lines.select("src_file").distinct()
+
+
+def append_deliveries(spark: SparkSession, target: str, resolved: DataFrame, scope=None,
+                      computed_at: dt.datetime | None = None) -> DataFrame:
+    """Add the lines of deliveries that the warehouse ``target`` does not hold yet.
+
+    Only the new lines are read and written: they become a part of their own of the fact table,
+    new keys a part of each dimension, and the benchmarks are worked out from the stored sums
+    of all parts.  Returns the benchmarks, with the eligible lines that were added to each group.
+    Lines of files that are stored already are skipped, so a repeated append changes nothing.
+    """
+    turn, run = store.next_turn(spark, target), store.latest_run(spark, target)
+    if run is None:
+        raise FileNotFoundError(f"no finished load under {target}")
+    metadata = store.current_metadata(spark, target)
+    codes, _ = check_scope(metadata, scope)
+    base, new = store.base_run(spark, target, run), new_run_id()
+    known = store.read_parts(spark, target, base, store.LOADED_FILES)
+    lines = store.write_table(standardize(resolved.join(known, "src_file", "left_anti"), codes), target, new, STAGE)
+    if lines.isEmpty():
+        return store.read_warehouse(spark, target, run).benchmarks.withColumn("added_lines", F.lit(0).cast("long"))
+
+    old = store.read_warehouse(spark, target, run)
+    for name, stored, fresh, key in (
+            ("dim_providers", old.providers, star.dim_providers(lines), star.NPI),
+            ("dim_procedures", old.procedures, star.dim_procedures(lines), star.HCPCS),
+            ("dim_geography", old.geography, star.dim_geography(lines), star.ZIP)):
+        store.write_table(fresh.join(stored.select(key), key, "left_anti").select(*stored.columns), target, new, name)
+    # Ids of a part start above all those that Spark gives within one.
+    part = len(base.split(","))
+    facts = star.fact_services(lines).withColumn("fact_id", F.col("fact_id") + F.lit(part << 53))
+    facts = store.write_table(facts, target, new, "fact_provider_services")
+    runs = f"{base},{new}"
+    added = store.write_table(bm.peer_sums(facts, store.read_parts(spark, target, runs, "dim_providers")),
+                              target, new, store.SUMS)
+    store.write_table(loaded_files(lines), target, new, store.LOADED_FILES)
+    when = F.lit(computed_at).cast("timestamp") if computed_at else F.current_timestamp()
+    total = bm.added_sums(store.read_parts(spark, target, runs, store.SUMS))
+    benchmarks = store.write_table(bm.stamp_benchmarks(bm.measures_of(total), when), target, new, store.BENCHMARKS)
+    entries = {row["key"]: row["value"] for row in metadata.collect()}
+    store.take_turn(spark, turn)
+    store.write_metadata(spark, target, new, entries | {"run_id": new, store.BASE_RUN: runs})
+    return (benchmarks.join(added.select(*bm.PEER_KEY, F.col("n").alias("added_lines")), list(bm.PEER_KEY), "left")
+            .select(*benchmarks.columns, F.coalesce("added_lines", F.lit(0)).alias("added_lines")))
+
+
 def refresh_derived(spark: SparkSession, target: str, config: RuleConfig = RuleConfig(),
                     computed_at: dt.datetime | None = None) -> DataFrame:
     """Rebuild the benchmark table from the newest run's facts and providers, and recreate the
@@ -115,16 +167,17 @@ def refresh_derived(spark: SparkSession, target: str, config: RuleConfig = RuleC
     The new table is a run of its own that shares the other tables, and is recorded last: an
     interrupted refresh leaves the run before it as it was.  A missing benchmark table is rebuilt.
     """
-    run = store.latest_run(spark, target)
+    turn, run = store.next_turn(spark, target), store.latest_run(spark, target)
     if run is None:
         raise FileNotFoundError(f"no finished load under {target}")
-    base, new = store.base_run(spark, target, run), store.new_run_id()
-    facts, providers = (spark.read.parquet(store.table_path(target, base, table))
+    base, new = store.base_run(spark, target, run), new_run_id()
+    facts, providers = (store.read_parts(spark, target, base, table)
                         for table in ("fact_provider_services", "dim_providers"))
     when = F.lit(computed_at).cast("timestamp") if computed_at else F.current_timestamp()
     fresh = store.write_table(bm.stamp_benchmarks(bm.benchmarks_by_provider(facts, providers), when),
                               target, new, store.BENCHMARKS)
     entries = {row["key"]: row["value"] for row in store.current_metadata(spark, target).collect()}
+    store.take_turn(spark, turn)
     store.write_metadata(spark, target, new, entries | {
         "run_id": new, store.BASE_RUN: base, "benchmark_groups": str(fresh.count())})
     w = store.read_warehouse(spark, target, new)
@@ -176,6 +229,16 @@ def warehouse_reload(spark: SparkSession, root: str, scope: str | None = None) -
                           stored_metadata=read_table(spark, root, "load_metadata"))
 
 
+def delivery_append(spark: SparkSession, root: str, scope: str | None = None,
+                    stored_until: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Load what was delivered by ``stored_until``, then append the later deliveries."""
+    rows, codes = read_resolved_extracts(spark, root), parse_scope(scope)
+    target = f"{new_work_folder(spark, 'warehouse')}/{scope_tag(codes)}"
+    load_warehouse(spark, root, target, codes, resolved=rows.where(F.col("src_received_at") <= F.lit(stored_until)))
+    found = append_deliveries(spark, target, rows, codes)
+    return found.select(*bm.BENCHMARK_COLUMNS, "added_lines")
+
+
 def derived_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load scope FL, GA into a new folder, then rebuild its benchmarks and views."""
     target = f"{new_work_folder(spark, 'warehouse')}/FL-GA"

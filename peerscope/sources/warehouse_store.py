@@ -4,29 +4,32 @@
 ``<target>/etl_metadata.parquet`` (partitioned by run) records finished runs.  A run's
 metadata is written last, so readers only ever see runs whose tables are complete, a
 rerun never overwrites files it is reading, and a failed run leaves no visible trace.
-A run that only refreshes the benchmarks names, as ``base_run``, the run with its other tables.
+A run that adds to earlier ones, or only refreshes the benchmarks, names as ``base_run`` the runs
+whose tables together hold its facts and dimensions.
+
+Loads take turns: each ends by creating the next numbered file of ``turns/``, which only one can.
+One that finds its number taken has worked on an outdated warehouse and is refused.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope.operators.quality import Warehouse
+from peerscope.session import path_exists
 
 METADATA = "etl_metadata"
+SUMS = "peer_sums"
+LOADED_FILES = "loaded_files"
 BASE_RUN = "base_run"
 BENCHMARKS = "dim_benchmarks"
 TABLES = ("fact_provider_services", "dim_providers", "dim_procedures", "dim_geography",
           BENCHMARKS)
 
 
-def new_run_id() -> str:
-    now = dt.datetime.now(dt.timezone.utc)
-    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+class ConcurrentLoadError(RuntimeError):
+    """Another load of the same warehouse finished first."""
 
 
 def run_folder(target: str, run_id: str) -> str:
@@ -41,14 +44,6 @@ def metadata_path(target: str) -> str:
     return f"{target.rstrip('/')}/{METADATA}.parquet"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def read_metadata(spark: SparkSession, target: str) -> DataFrame | None:
     """All finished runs' metadata rows (key, value, run_id), or None for a new target."""
     if not path_exists(spark, metadata_path(target)):
@@ -85,8 +80,31 @@ def write_metadata(spark: SparkSession, target: str, run_id: str,
      .write.mode("append").partitionBy("run_id").parquet(metadata_path(target)))
 
 
+def next_turn(spark: SparkSession, target: str) -> str:
+    """The file that a load starting now must create to finish."""
+    folder = f"{target.rstrip('/')}/turns"
+    taken = 0
+    if path_exists(spark, folder):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        taken = max((int(f.getPath().getName()) for f in files), default=0)
+    return f"{folder}/{taken + 1:08d}"
+
+
+def take_turn(spark: SparkSession, turn: str) -> None:
+    """Create the file ``turn``; an error if another load has."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(turn)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(path):
+        raise ConcurrentLoadError(f"another load finished first ({turn}); load again")
+
+
+def read_parts(spark: SparkSession, target: str, runs: str, table: str) -> DataFrame:
+    """The rows that ``table`` has in all of ``runs`` (as ``base_run`` gives them)."""
+    return spark.read.parquet(*[table_path(target, run, table) for run in runs.split(",")])
+
+
 def base_run(spark: SparkSession, target: str, run_id: str) -> str:
-    """The run that holds the facts and dimensions of ``run_id``."""
+    """The runs that hold the facts and dimensions of ``run_id``, separated by commas."""
     named = read_metadata(spark, target).where((F.col("run_id") == run_id)
                                                & (F.col("key") == BASE_RUN)).first()
     return named["value"] if named else run_id
@@ -98,8 +116,7 @@ def read_warehouse(spark: SparkSession, target: str, run_id: str | None = None)
     if run is None:
         raise FileNotFoundError(f"no finished load under {target}")
     base = base_run(spark, target, run)
-    read = {t: spark.read.parquet(table_path(target, run if t == BENCHMARKS else base, t))
-            for t in TABLES}
+    read = {t: read_parts(spark, target, run if t == BENCHMARKS else base, t) for t in TABLES}
     return Warehouse(facts=read["fact_provider_services"], providers=read["dim_providers"],
                      procedures=read["dim_procedures"], geography=read["dim_geography"],
                      benchmarks=read["dim_benchmarks"])

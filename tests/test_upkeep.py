@@ -4,7 +4,7 @@ from builders import raw_rows, write_root
 from peerscope.operators.quality import scoring_views
 from peerscope.plans import upkeep
 from peerscope.plans import warehouse as wh
-from peerscope.session import new_work_folder
+from peerscope.session import new_run_id, new_work_folder
 from peerscope.sources import warehouse_store as store
 
 
@@ -18,7 +18,7 @@ def loaded(spark, scratch):
 
 def copy_run(spark, source, skip=(), names=None):
     """A warehouse with the tables of ``source`` but for ``skip``, its columns renamed."""
-    target, run = new_work_folder(spark, "test-warehouse"), store.new_run_id()
+    target, run = new_work_folder(spark, "test-warehouse"), new_run_id()
     for name, frame in store.read_warehouse(spark, source).tables().items():
         if name not in skip:
             store.write_table(frame.withColumnsRenamed(names or {}), target, run, name)
