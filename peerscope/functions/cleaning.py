@@ -32,20 +32,17 @@ def numeric_text(col: Column | str) -> Column:
     return F.nullif(F.replace(F.trim(c), F.lit(","), F.lit("")), F.lit(""))
 
 
-def _pattern(kind: str) -> str:
-    return INTEGER_PATTERN if kind == "int" else DECIMAL_PATTERN
-
-
 def well_formed(text: Column, kind: str) -> Column:
     """``text`` matches ``DECIMAL_PATTERN`` (or ``INTEGER_PATTERN`` for 'int').
 
     Evaluated without a regular expression: the text may hold only digits, the minus sign
     and (for decimals) the point, and must then parse as a number.  Within that alphabet a
     string parses exactly when it has the pattern's shape (one leading minus, one point,
-    a digit on some side of it), and this form is about twice as fast per value.
+    a digit on some side of it), and this form is about twice as fast per value.  A count
+    too large for its type is not well formed either.
     """
     allowed = "0123456789-" if kind == "int" else "0123456789.-"
-    return (F.translate(text, allowed, "") == F.lit("")) & text.try_cast("double").isNotNull()
+    return (F.translate(text, allowed, "") == F.lit("")) & text.try_cast(kind).isNotNull()
 
 
 def is_blank(col: Column | str) -> Column:

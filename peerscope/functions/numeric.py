@@ -20,11 +20,6 @@ def as_exact(col: Column | str) -> Column:
     return c.cast(EXACT)
 
 
-def exact_sum(col: Column | str) -> Column:
-    """Decimal sum (NULL when every value is NULL); combine partial sums with ``F.sum``."""
-    return F.sum(as_exact(col))
-
-
 def mean_of(decimal_sum: Column, count: Column) -> Column:
     """A mean from an exact decimal sum and a count; NULL when the count is 0."""
     return F.try_divide(decimal_sum.cast("double"), count)

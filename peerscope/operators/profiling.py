@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerscope.config import RuleConfig
 from peerscope.functions.numeric import as_exact, mean_of, ratio, round_half_up
 from peerscope.operators.benchmarks import (ALW, BENCHMARK_MEASURES, PEER_KEY, SPECIALTY, SUB,
                                             markup_eligible)
@@ -106,7 +107,7 @@ def without_stored_benchmark(anomalies: DataFrame, stored: DataFrame) -> DataFra
 
 
 def provider_risk_profile(scored: DataFrame, upcoding: DataFrame, providers: DataFrame,
-                          upcoding_points: int = 30) -> DataFrame:
+                          config: RuleConfig = RuleConfig()) -> DataFrame:
     """Per provider hit by any rule: markup lines, upcoding points and variance lines by
     score, and how many rules fired.  Points are never summed across rules.
 
@@ -114,8 +115,8 @@ def provider_risk_profile(scored: DataFrame, upcoding: DataFrame, providers: Dat
     """
     per = scored.groupBy(NPI).agg(
         F.count_if("markup_hit").alias("markup_lines"),
-        F.count_if(F.col("variance_points") == 40).alias("variance_40_lines"),
-        F.count_if(F.col("variance_points") == 20).alias("variance_20_lines"))
+        F.count_if(F.col("variance_points") == config.variance_high_points).alias("variance_40_lines"),
+        F.count_if(F.col("variance_points") == config.variance_mid_points).alias("variance_20_lines"))
     flagged = upcoding.select(NPI).distinct().withColumn("upcoded", F.lit(True))
     hits = per.join(flagged, on=NPI, how="full")
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -127,7 +128,7 @@ def provider_risk_profile(scored: DataFrame, upcoding: DataFrame, providers: Dat
             .join(providers.select(*PROVIDER_COLUMNS), on=NPI)
             .select(NPI, "rndrg_prvdr_last_org_name", "rndrg_prvdr_first_name", SPECIALTY,
                     "markup_lines",
-                    F.when(F.col("upcoded"), F.lit(upcoding_points)).otherwise(F.lit(0))
+                    F.when(F.col("upcoded"), F.lit(config.upcoding_points)).otherwise(F.lit(0))
                     .cast("int").alias("upcoding_points"),
                     "variance_40_lines", "variance_20_lines", rules_hit.cast("int")
                     .alias("rules_hit")))
@@ -150,13 +151,13 @@ def specialty_risk_summary(scored: DataFrame, upcoding: DataFrame) -> DataFrame:
         "variance_lines", (F.col("markup_lines") / F.col("lines") * 100).alias("markup_line_pct"))
 
 
-def state_risk_summary(scored: DataFrame) -> DataFrame:
+def state_risk_summary(scored: DataFrame, config: RuleConfig = RuleConfig()) -> DataFrame:
     """Per state of the scope: lines, providers, and lines meeting the markup rule and
     each peer-variance score.  ``scored`` carries each line's own state."""
     per_provider = scored.groupBy(STATE, NPI).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("markup_hit").alias("m"),
-        F.count_if(F.col("variance_points") == 40).alias("v40"),
-        F.count_if(F.col("variance_points") == 20).alias("v20"))
+        F.count_if(F.col("variance_points") == config.variance_high_points).alias("v40"),
+        F.count_if(F.col("variance_points") == config.variance_mid_points).alias("v20"))
     return per_provider.groupBy(STATE).agg(
         F.sum("n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("providers"),
         F.sum("m").cast("bigint").alias("markup_lines"),

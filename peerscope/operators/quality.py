@@ -188,6 +188,27 @@ def fairness_verdict(w: Warehouse, config: RuleConfig = RuleConfig(),
         ((F.col("anomalies_without_benchmark") == 0) & (F.col("unmatched") == 0)).alias("passed"))
 
 
+def _key_violations(w: Warehouse) -> DataFrame:
+    """Facts with a NULL key, and facts whose key a dimension lacks, as one row.
+
+    Facts are first counted per key value, so only counts meet the dimensions.
+    """
+    dimensions = {NPI: ("npi", "provider", w.providers), HCPCS: ("hcpcs", "procedure", w.procedures),
+                  ZIP: ("zip", "geography", w.geography)}
+    pairs = F.array(*[F.struct(F.lit(key).alias("key"), F.col(key).alias("value")) for key in dimensions])
+    counts = w.facts.select(F.inline(pairs)).groupBy("key", "value").agg(F.count(F.lit(1)).alias("rows"))
+    known = _stack([table.select(F.lit(key).alias("key"), F.col(key).alias("value")).where(F.col(key).isNotNull())
+                    .distinct().withColumn("known", F.lit(True)) for key, (_, _, table) in dimensions.items()])
+
+    def rows(key: str, missing: str, name: str) -> Column:
+        found = F.sum(F.when((F.col("key") == key) & F.col(missing).isNull(), F.col("rows")))
+        return F.coalesce(found, F.lit(0)).cast("bigint").alias(name)
+
+    return counts.join(known, ["key", "value"], "left").agg(
+        *[rows(key, "value", f"fact_{short}_null") for key, (short, _, _) in dimensions.items()],
+        *[rows(key, "known", f"fact_fk_{name}") for key, (_, name, _) in dimensions.items()])
+
+
 def constraint_audit(w: Warehouse, malformed: DataFrame) -> DataFrame:
     """Violations of key, not-null, foreign-key and numeric-type constraints, 16 rows.
 
@@ -204,18 +225,7 @@ def constraint_audit(w: Warehouse, malformed: DataFrame) -> DataFrame:
         .cast("bigint").alias("benchmarks_type_null"),
         F.coalesce(F.sum(F.when(F.col(HCPCS).isNull(), F.col("count"))), F.lit(0))
         .cast("bigint").alias("benchmarks_hcpcs_null"))
-    facts = (w.facts.select(NPI, HCPCS, ZIP)
-             .join(_with_flag(w.providers, [NPI], "has_provider"), on=NPI, how="left")
-             .join(_with_flag(w.procedures, [HCPCS], "has_procedure"),
-                   on=HCPCS, how="left")
-             .join(_with_flag(w.geography, [ZIP], "has_zip"), on=ZIP,
-                   how="left")
-             .agg(F.count_if(F.col(NPI).isNull()).alias("fact_npi_null"),
-                  F.count_if(F.col(HCPCS).isNull()).alias("fact_hcpcs_null"),
-                  F.count_if(F.col(ZIP).isNull()).alias("fact_zip_null"),
-                  F.count_if(F.col("has_provider").isNull()).alias("fact_fk_provider"),
-                  F.count_if(F.col("has_procedure").isNull()).alias("fact_fk_procedure"),
-                  F.count_if(F.col("has_zip").isNull()).alias("fact_fk_geography")))
+    facts = _key_violations(w)
 
     def melt(df: DataFrame) -> DataFrame:
         return df.unpivot([], df.columns, "constraint_name", "violations")

@@ -114,6 +114,24 @@ def latest_attempts(narratives: DataFrame) -> DataFrame:
                  latest(status == "unavailable", "reason").alias("unavailable")))
 
 
+def narrative_requests(context: DataFrame, narratives: DataFrame) -> DataFrame:
+    """Each (NPI, code) with anomalies but no usable external narrative, with its audit context.
+
+    One narrative serves all anomalies of a pair; the context is that of the first in rank.
+    """
+    fields = ["anomaly_rank", "provider", "procedure", "billing_metrics", "risk_assessment"]
+    pairs = (context.groupBy(F.col("provider.npi").alias("rndrg_npi"), F.col("procedure.hcpcs_code").alias("hcpcs_cd"))
+             .agg(F.min(F.struct(*fields)).alias("first"), F.count(F.lit(1)).alias("anomaly_lines")))
+    usable = (F.col("status") == "succeeded") & F.col("narrative").isNotNull()
+    tried = narratives.groupBy("rndrg_npi", "hcpcs_cd").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(F.struct("created_at", "narrative_id", "status")).alias("last"),
+        F.max(usable).alias("usable"))
+    return (pairs.join(tried, ["rndrg_npi", "hcpcs_cd"], "left").where(~F.coalesce("usable", F.lit(False)))
+            .select("rndrg_npi", "hcpcs_cd", "first.anomaly_rank", "anomaly_lines",
+                    F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+                    F.col("last.status").alias("last_status"), F.to_json("first").alias("request")))
+
+
 def narrative_provenance(ranked: DataFrame, fallback: DataFrame, narratives: DataFrame | None,
                          use_external: bool = True) -> DataFrame:
     """The chosen narrative per ranked anomaly and where it came from."""

@@ -145,7 +145,7 @@ def scored_lines(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,
 
     Jobs that summarize several rules read this instead of evaluating each rule on its
     own, so the line set is shuffled once.  The baseline and peer-statistics lookups are
-    bounded by the code domain and joined by size-checked broadcasts.  ``markup_hit`` is
+    bounded by the code domain.  ``markup_hit`` is
     true exactly for the rows of ``markup_flags``; ``variance_points`` equals the points
     ``peer_variance`` gives the line (0 when it has no peer group).
     """

@@ -8,7 +8,7 @@ key map-side; only the few surviving variants reach the min-per-key step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NPI = "rndrg_npi"
@@ -75,6 +75,25 @@ def fact_services(lines: DataFrame) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("fact_id"), *FACT_COLUMNS)
 
 
+def provider_versions(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every version of each provider's attributes, with the time from and until which it held.
+
+    ``history`` has the versions so far (attributes and valid_from, NULL if unknown), ``arrivals``
+    one attribute row per provider and delivery time, also as valid_from.  A row that differs
+    from the one before it opens a version; NULL equals NULL.  Adding deliveries one by one, in
+    time order, gives the same as adding all at once.
+    """
+    columns = [*PROVIDER_COLUMNS, "valid_from"]
+    known = F.struct(*PROVIDER_ATTRS)
+    order = Window.partitionBy(NPI).orderBy(F.asc_nulls_first("valid_from"), "_new")
+    rows = (history.select(*columns, F.lit(0).alias("_new")).unionByName(arrivals.select(*columns, F.lit(1).alias("_new")))
+            .withColumns({"_before": F.lag(known).over(order), "_place": F.row_number().over(order)}))
+    opened = rows.where((F.col("_place") == 1) | ~known.eqNullSafe(F.col("_before")))
+    return opened.select(
+        NPI, F.row_number().over(order).alias("version"), *PROVIDER_ATTRS, "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"))
+
+
 def merge_insert_if_absent(stored: DataFrame, incoming: DataFrame, key: str = NPI) -> DataFrame:
     """Stored rows unchanged plus incoming rows whose key is not stored (no deletes)."""
     new_rows = incoming.join(stored.select(key), on=key, how="left_anti")

@@ -21,17 +21,17 @@ BY_STATE = (STATE, star.NPI)
 
 def conflicting_provider_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Providers whose lines disagree on name, credential or specialty."""
-    return pf.conflicting_provider_attributes(ScopeModel(spark, root).lines)
+    return pf.conflicting_provider_attributes(ScopeModel(spark, root, read_once=True).lines)
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Standardized lines delivered more than once with identical values."""
-    return pf.duplicate_lines(ScopeModel(spark, root).lines)
+    return pf.duplicate_lines(ScopeModel(spark, root, read_once=True).lines)
 
 
 def resent_lines(spark: SparkSession, root: str) -> DataFrame:
     """Provider-code-place lines delivered in several files, with the latest file."""
-    return pf.resent_lines(ScopeModel(spark, root).lines, read_table(spark, root, "landing_files"))
+    return pf.resent_lines(ScopeModel(spark, root, read_once=True).lines, read_table(spark, root, "landing_files"))
 
 
 def benchmark_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,9 @@ def lines_by_state(spark: SparkSession, root: str, states: tuple[str, ...] | Non
 
 
 def _state_tables(spark: SparkSession, root: str, states: tuple[str, ...] | None = None):
-    lines = lines_by_state(spark, root, states)
+    path = new_work_folder(spark, "lines-by-state")
+    lines_by_state(spark, root, states).write.parquet(path)  # read three times
+    lines = spark.read.parquet(path)
     providers = star.smallest_tuple(list(BY_STATE), star.PROVIDER_ATTRS, lines)
     bench = bm.benchmarks_by_provider(lines, providers, partition=(STATE,))
     return lines, providers, bench
@@ -86,8 +88,7 @@ def _scored(m: ScopeModel, extra: tuple[str, ...] = ()) -> DataFrame:
 def provider_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per provider hit by any rule, the rules' hits side by side."""
     m = ScopeModel(spark, root)
-    return pf.provider_risk_profile(_scored(m), m.upcoding, m.providers,
-                                    m.config.upcoding_points)
+    return pf.provider_risk_profile(_scored(m), m.upcoding, m.providers, m.config)
 
 
 def specialty_risk_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +100,7 @@ def specialty_risk_summary(spark: SparkSession, root: str) -> DataFrame:
 def state_risk_summary(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Per state of a multi-state scope: lines, providers and rule hits."""
     m = ScopeModel(spark, root, scope)
-    return pf.state_risk_summary(_scored(m, (STATE,)))
+    return pf.state_risk_summary(_scored(m, (STATE,)), m.config)
 
 
 def peer_group_size_buckets(spark: SparkSession, root: str) -> DataFrame:
@@ -149,13 +150,13 @@ def approx_peer_markup_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_providers_by_code(spark: SparkSession, root: str) -> DataFrame:
     """Lines per code and an estimate of distinct providers billing it."""
-    return pf.approx_distinct_providers(ScopeModel(spark, root).lines)
+    return pf.approx_distinct_providers(ScopeModel(spark, root, read_once=True).lines)
 
 
 def provider_markup_trend(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Per provider and code, the mean markup of each delivered file in arrival order and
     its change from the previous delivery."""
-    return pf.provider_markup_trend(ScopeModel(spark, root, scope).lines,
+    return pf.provider_markup_trend(ScopeModel(spark, root, scope, read_once=True).lines,
                                     read_table(spark, root, "landing_files"))
 
 

@@ -7,6 +7,8 @@ provider and benchmark tables as an earlier load stored them (``prior_providers`
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,9 +23,11 @@ STORED_PROVIDERS = "prior_providers"
 STORED_BENCHMARKS = "prior_benchmarks"
 
 
-def audited_warehouse(spark: SparkSession, root: str, scope: str | None = None) -> q.Warehouse:
-    """Current facts, procedures and ZIPs with the stored providers and benchmarks."""
-    model = ScopeModel(spark, root, scope)
+def audited_warehouse(spark: SparkSession, root: str, scope: str | None = None, read_once: bool = False) -> q.Warehouse:
+    """Current facts, procedures and ZIPs with the stored providers and benchmarks.
+
+    ``read_once``: for checks that read the facts only, and those once."""
+    model = ScopeModel(spark, root, scope, read_once=read_once)
     return q.Warehouse(
         facts=model.facts,
         providers=read_table(spark, root, STORED_PROVIDERS),
@@ -55,17 +59,17 @@ def top_specialties(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_fact(spark: SparkSession, root: str) -> DataFrame:
     """One fact row, chosen by key order, as name/value pairs."""
-    return q.sample_fact(audited_warehouse(spark, root).facts)
+    return q.sample_fact(audited_warehouse(spark, root, read_once=True).facts)
 
 
 def join_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Facts without a stored provider and their percentage."""
-    return q.join_integrity(audited_warehouse(spark, root))
+    return q.join_integrity(audited_warehouse(spark, root, read_once=True))
 
 
 def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
     """The facts without a stored provider."""
-    return q.orphan_facts(audited_warehouse(spark, root))
+    return q.orphan_facts(audited_warehouse(spark, root, read_once=True))
 
 
 def benchmark_presence(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +79,7 @@ def benchmark_presence(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Eligible facts with and without a stored benchmark."""
-    return q.peer_coverage(audited_warehouse(spark, root))
+    return q.peer_coverage(audited_warehouse(spark, root, read_once=True))
 
 
 def fairness_verdict(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +120,7 @@ def run_diagnostics(spark: SparkSession, w: q.Warehouse,
         try:
             rows.extend(produce())
         except Exception:
+            logging.getLogger(__name__).exception("check %s failed", check)
             rows.append((check, "*", None, "ERROR"))
 
     run("table_rows", lambda: [("table_rows", r.table_name, str(r.row_count), r.status)

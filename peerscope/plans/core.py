@@ -21,6 +21,7 @@ class ScopeModel:
     """Lazily built tables of one scope, computed from the extracts under ``root``.
 
     Each property is a lazy DataFrame, but for ``lines``, which are written when first used.
+    Jobs that read them only once set ``read_once``, and nothing is written.
     """
 
     spark: SparkSession
@@ -28,6 +29,7 @@ class ScopeModel:
     scope: str | tuple[str, ...] | None = None
     strict: bool = False
     config: RuleConfig = RuleConfig()
+    read_once: bool = False
 
     @cached_property
     def codes(self) -> tuple[str, ...]:
@@ -45,6 +47,8 @@ class ScopeModel:
     @cached_property
     def lines(self) -> DataFrame:
         """Standardized lines, parsed and written once; the model's tables read that copy."""
+        if self.read_once:
+            return self.parsed
         path = new_work_folder(self.spark, "lines")
         self.parsed.write.parquet(path)
         return self.spark.read.schema(self.parsed.schema).parquet(path)

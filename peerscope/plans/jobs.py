@@ -50,29 +50,29 @@ def standardize(spark: SparkSession, root: str, scope: str | None = None,
 
 def dim_providers(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Provider dimension: one deterministic attribute row per NPI."""
-    return ScopeModel(spark, root, scope).providers
+    return ScopeModel(spark, root, scope, read_once=True).providers
 
 
 def dim_procedures(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Procedure dimension: one description per code."""
-    return ScopeModel(spark, root, scope).procedures
+    return ScopeModel(spark, root, scope, read_once=True).procedures
 
 
 def dim_geography(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Geography dimension: one state per ZIP."""
-    return ScopeModel(spark, root, scope).geography
+    return ScopeModel(spark, root, scope, read_once=True).geography
 
 
 def fact_services(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Fact table: every line's nine fact columns with a surrogate id."""
-    return ScopeModel(spark, root, scope).facts
+    return ScopeModel(spark, root, scope, read_once=True).facts
 
 
 # ---- benchmarks and rules ------------------------------------------------------------
 
 def benchmarks_by_line(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Peer benchmarks keyed by each line's own specialty."""
-    return ScopeModel(spark, root, scope).line_benchmarks.select(*BENCHMARK_COLUMNS)
+    return ScopeModel(spark, root, scope, read_once=True).line_benchmarks.select(*BENCHMARK_COLUMNS)
 
 
 def benchmarks_by_provider(spark: SparkSession, root: str,
@@ -94,7 +94,7 @@ def peer_stats(spark: SparkSession, root: str, scope: str | None = None) -> Data
 
 def em_mix(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Per provider office-visit volume at level 5 and in total."""
-    return ScopeModel(spark, root, scope).em_mix
+    return ScopeModel(spark, root, scope, read_once=True).em_mix
 
 
 def em_upcoding(spark: SparkSession, root: str, scope: str | None = None,

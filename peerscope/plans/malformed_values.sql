@@ -7,5 +7,6 @@ per_value AS (
 )
 SELECT source_table, column_name, count(*) AS total_rows,
        count(*) FILTER (WHERE raw IS NOT NULL AND trim(raw, ' ') <> '') AS nonblank,
-       count(*) FILTER (WHERE t IS NOT NULL AND NOT regexp_full_match(t, pat)) AS malformed
+       count(*) FILTER (WHERE t IS NOT NULL AND (NOT regexp_full_match(t, pat)
+                           OR column_name = 'tot_benes' AND TRY_CAST(t AS INTEGER) IS NULL)) AS malformed
 FROM per_value GROUP BY source_table, column_name

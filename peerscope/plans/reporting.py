@@ -107,6 +107,17 @@ def store_memos(top: DataFrame, narratives: DataFrame, out: str, scope: str | No
     return stored
 
 
+def narrative_requests(spark: SparkSession, root: str, scope: str | None = None, out: str | None = None) -> DataFrame:
+    """Write a request, a JSON object a line, for each flagged provider and code that lacks a
+    usable external narrative; returns the requests with what was tried so far."""
+    out = out or new_work_folder(spark, "narrative-requests")
+    found = rp.narrative_requests(audit_context(spark, root, scope), read_table(spark, root, NARRATIVES))
+    found.write.parquet(f"{out}/requests.parquet")
+    stored = spark.read.parquet(f"{out}/requests.parquet")
+    stored.select("request").write.text(f"{out}/requests.jsonl")
+    return stored
+
+
 def memo_batch(spark: SparkSession, root: str, n: int = TOP_N,
                run_time: dt.datetime | None = None, use_external: bool = True) -> DataFrame:
     """Memo batch into a new folder under the shared checkpoint folder."""

@@ -46,7 +46,7 @@ cleaned AS (
            CASE WHEN regexp_full_match(t_sub, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(t_sub AS DOUBLE) END AS avg_srvc_smtd_chrg,
            CASE WHEN regexp_full_match(t_alw, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(t_alw AS DOUBLE) END AS avg_medcr_alwd_amt,
            CASE WHEN regexp_full_match(t_pay, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(t_pay AS DOUBLE) END AS avg_medcr_pymt_amt,
-           (CASE WHEN t_benes IS NOT NULL AND NOT regexp_full_match(t_benes, '-?[0-9]+') THEN 1 ELSE 0 END
+           (CASE WHEN t_benes IS NOT NULL AND (NOT regexp_full_match(t_benes, '-?[0-9]+') OR TRY_CAST(t_benes AS INTEGER) IS NULL) THEN 1 ELSE 0 END
             + CASE WHEN t_srvcs IS NOT NULL AND NOT regexp_full_match(t_srvcs, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN 1 ELSE 0 END
             + CASE WHEN t_sub IS NOT NULL AND NOT regexp_full_match(t_sub, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN 1 ELSE 0 END
             + CASE WHEN t_alw IS NOT NULL AND NOT regexp_full_match(t_alw, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN 1 ELSE 0 END

@@ -248,11 +248,20 @@ def derived_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_merge(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
     """Stored providers merged insert-if-absent with the current lines' providers."""
-    incoming = ScopeModel(spark, root, scope).providers
+    incoming = ScopeModel(spark, root, scope, read_once=True).providers
     return star.merge_insert_if_absent(read_table(spark, root, "prior_providers")
                                        .select(*star.PROVIDER_COLUMNS), incoming)
 
 
+def provider_history(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
+    """Stored providers and every later change of their attributes, delivery by delivery."""
+    lines = standardize(read_resolved_extracts(spark, root), parse_scope(scope), keep=("src_received_at",))
+    arrivals = (star.smallest_tuple([star.NPI, "src_received_at"], star.PROVIDER_ATTRS, lines)
+                .withColumnRenamed("src_received_at", "valid_from"))
+    stored = read_table(spark, root, "prior_providers").withColumn("valid_from", F.lit(None).cast("timestamp"))
+    return star.provider_versions(stored, arrivals)
+
+
 def legacy_columns(spark: SparkSession, root: str) -> DataFrame:
     """Stored columns still named with legacy identifiers and their canonical names."""
     return legacy.legacy_columns(spark, read_table(spark, root, "warehouse_catalog"))
