@@ -7,10 +7,11 @@ the count of any part of a phrase is an entry too, and the largest entry of a ph
 (or of those that end in it) says whether a longer phrase takes its place.  The merged
 stripes lie in a table with a row per entry, so no task has to hold the stripe of a common word.
 
-Phrases grow word by word.  A phrase can only be frequent if its parts are, so a text's longer
-phrases are counted only where a sieve lets their parts pass: a bit map of fixed size, set
-by the frequent parts.  It may let a rare phrase pass, whose exact count then drops it; it
-never stops a frequent one.
+Most phrases of a corpus are rare, and are kept out of the stripes by a sieve: a bit map of fixed
+size, set by frequent phrases.  These are found by counting hashes, word by word: a phrase can
+only be frequent if its parts are, so longer ones are counted only where their parts pass the
+sieve so far.  It may let a rare phrase pass, whose exact count then drops it; it never stops
+a frequent one.
 
 Defined cases: a null text is empty; a null language is ``und``; repeated rows count each; ties
 in score and count are ordered by the phrase's bytes; an empty table gives an empty result.
@@ -59,37 +60,55 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
         yield lang, b"\n".join(texts)
 
 
-def text_stripes(text: bytes, sizes: list[int], sieve: np.ndarray | None, sieved: int) -> Iterator[tuple]:
-    """(size, prefixes, offsets, next words, counts) of the phrases of each size in a text.
+def _found(text: bytes, sizes: list[int], sieve: np.ndarray | None, part: int | None) -> Iterator[tuple]:
+    """(size, first bytes, ends, starting words, hashes) of a text's phrases of each size.
 
-    With a ``sieve``, only phrases all of whose parts of ``sieved`` words pass it.
+    With a ``sieve``, only those all of whose parts of ``part`` words (by default, the whole phrase) pass.
     """
     first, last, hashes = words(text, GAPS)
-    breaks = np.cumsum(np.frombuffer(text, np.uint8) == 10, dtype=np.int32)[first] if len(first) else first
-    passes = np.ones(len(first), bool)
-    if sieve is not None:
-        passes = sieve[_places(runs(hashes, sieved))]
+    if not len(first):
+        return
+    piece = np.cumsum(np.frombuffer(text, np.uint8) == 10, dtype=np.int32)[first]
     for size in sizes:
         number = len(first) - size + 1
         if number < 1:
             continue
-        usable = breaks[:number] == breaks[size - 1:]
-        for shift in range(size - sieved + 1 if sieve is not None else 0):
-            usable &= passes[shift:shift + number]
+        usable = piece[:number] == piece[size - 1:]
+        if sieve is not None:
+            passes = sieve[_places(runs(hashes, part or size))]
+            for shift in range(size - (part or size) + 1):
+                usable &= passes[shift:shift + number]
         at = np.flatnonzero(usable)
-        _, one, counts = np.unique(runs(hashes, size)[at], return_index=True, return_counts=True)
-        at = at[one]
-        prefix = runs(hashes, size - 1)[at] if size > 1 else np.zeros(len(at), np.uint64)
-        order = np.argsort(prefix, kind="stable")
-        at, counts, prefix = at[order], counts[order], prefix[order]
-        starts = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1])) if len(at) else at
-        word = lambda i: text[first[i]:last[i]]
-        yield (size, [b" ".join(word(i + k) for k in range(size - 1)) for i in at[starts].tolist()],
-               np.append(starts, len(at)), [word(i) for i in (at + size - 1).tolist()], counts)
-
-
-def count_stripes(texts: DataFrame, sizes: list[int], least: int, sieve: np.ndarray | None = None,
-                  sieved: int = 1) -> DataFrame:
+        yield size, first, last, at, joined([hashes[at + shift] for shift in range(size)])
+
+
+def add_to_sieve(texts: DataFrame, sizes: list[int], least: int, sieve: np.ndarray | None) -> np.ndarray:
+    """``sieve`` with the bits of all phrases of ``sizes`` that occur ``least`` times or more.
+
+    Longer phrases are counted only if their parts of one word less than the shortest of ``sizes`` pass.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, text in _chunks(batch):
+                for *_, keys in _found(text, sizes, shared.value, sizes[0] - 1):
+                    key, times = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(times)], names=["key", "times"])
+
+    frequent = texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times")) \
+        .where(F.col("times") >= least)
+    place = F.shiftrightunsigned("key", 64 - SIEVE_BITS.bit_length() + 1)
+    # As 64-bit words, of which there are SIEVE_BITS / 64 at most.
+    rows = (frequent.select(F.floor(place / 64).alias("at"), (place % 64).cast("int").alias("bit"))
+            .groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+    packed = np.zeros(SIEVE_BITS // 64, np.int64)
+    packed[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    bits = np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
+    return bits if sieve is None else bits | sieve
+
+
+def count_stripes(texts: DataFrame, least: int, sieve: np.ndarray) -> DataFrame:
     """lang, size, prefix, next and count of the phrases found ``least`` times or more.
 
     Single words have an empty prefix; the row without a next word has the count of all words.
@@ -97,20 +116,23 @@ def count_stripes(texts: DataFrame, sizes: list[int], least: int, sieve: np.ndar
     shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "size", "prefix", "next", "count"]
         for batch in batches:
             for lang, text in _chunks(batch):
-                for size, prefixes, offsets, following, counts in text_stripes(text, sizes, shared.value, sieved):
-                    if size == 1:  # with a last entry for all words
-                        total = int(counts.sum())
-                        prefixes, offsets = [b""], np.array([0, len(counts) + 1])
-                        following, counts = [*following, None], np.append(counts, total)
-                    offsets = pa.array(offsets, pa.int32())
+                total = len(text.split())
+                for size, first, last, at, keys in _found(text, list(range(1, LONGEST + 1)), shared.value, None):
+                    _, one, counts = np.unique(keys, return_index=True, return_counts=True)
+                    followers: dict[bytes, list] = {b"": [(None, total)]} if size == 1 else {}
+                    for i, n in zip(at[one].tolist(), counts.tolist()):
+                        *prefix, word = (text[first[k]:last[k]] for k in range(i, i + size))
+                        followers.setdefault(b" ".join(prefix), []).append((word, n))
+                    entries = [entry for stripe in followers.values() for entry in stripe]
+                    offsets = pa.array(np.cumsum([0, *map(len, followers.values())]), pa.int32())
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([lang] * len(prefixes), pa.string()), pa.array([size] * len(prefixes), pa.int32()),
-                        pa.array(prefixes, pa.string()),
-                        pa.ListArray.from_arrays(offsets, pa.array(following, pa.string())),
-                        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], names=names)
+                        pa.array([lang] * len(followers), pa.string()), pa.array([size] * len(followers), pa.int32()),
+                        pa.array(list(followers), pa.string()),
+                        pa.ListArray.from_arrays(offsets, pa.array([word for word, _ in entries], pa.string())),
+                        pa.ListArray.from_arrays(offsets, pa.array([n for _, n in entries], pa.int64()))],
+                        names=["lang", "size", "prefix", "next", "count"])
 
     entries = texts.mapInArrow(stripes, STRIPES).select("lang", "size", "prefix", F.inline(F.arrays_zip("next", "count")))
     return stored(entries.groupBy("lang", "size", "prefix", "next").agg(F.sum("count").alias("count"))
@@ -121,27 +143,6 @@ def phrase() -> Column:
     return F.when(F.col("size") == 1, F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
 
 
-def make_sieve(frequent: DataFrame, size: int) -> np.ndarray:
-    """The bits that the frequent phrases of ``size`` words set.
-
-    Tasks send their bits as 64-bit words, of which there are SIEVE_BITS / 64 at most.
-    """
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(SIEVE_BITS, bool)
-        for batch in batches:
-            text = b"\n".join(batch.column("phrase").cast(pa.binary()).to_pylist())
-            found[_places(joined(list(words(text, GAPS)[2].reshape(-1, size).T)))] = True
-        packed = np.packbits(found, bitorder="little").view(np.int64)
-        at = np.flatnonzero(packed)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(packed[at])], names=["at", "bits"])
-
-    rows = (frequent.where((F.col("size") == size) & F.col("next").isNotNull()).select(phrase().alias("phrase"))
-            .mapInArrow(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas())
-    packed = np.zeros(SIEVE_BITS // 64, np.int64)
-    packed[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
-
-
 def exact(column: str) -> Column:
     """A count as a decimal, whose products cannot overflow."""
     return F.col(column).cast("decimal(20,0)")
@@ -173,11 +174,12 @@ def mine_phrases(documents: DataFrame, least: int = 30, most: int = 2000, covere
     """
     small_batches(documents)
     texts = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    single = count_stripes(texts, [1], least)
-    double = count_stripes(texts, [2], least, make_sieve(single, 1), 1)
-    longer = count_stripes(texts, list(range(3, LONGEST + 1)), least, make_sieve(double, 2), 2)
-    entries = single.where("next IS NOT NULL").unionByName(double).unionByName(longer)
-    totals = single.where("next IS NULL").select("lang", F.col("count").alias("n"))
+    sieve = None
+    for sizes in ([1], [2], list(range(3, LONGEST + 1))):
+        sieve = add_to_sieve(texts, sizes, least, sieve)
+    stripes = count_stripes(texts, least, sieve)
+    entries = stripes.where("next IS NOT NULL")
+    totals = stripes.where("next IS NULL").select("lang", F.col("count").alias("n"))
     # The longest count among a phrase's own stripe and the entries that end in it.
     without_first = F.regexp_replace(phrase(), "^[^ ]* ", "")
     grown = entries.where("size > 2")
