@@ -110,6 +110,23 @@ def base_run(spark: SparkSession, target: str, run_id: str) -> str:
     return named["value"] if named else run_id
 
 
+def unused_runs(spark: SparkSession, target: str, keep: int = 1) -> DataFrame:
+    """run_id and reason of the runs whose folders no kept run reads, so they can be removed.
+
+    Kept are the ``keep`` newest finished runs and those that hold tables of theirs.  The others
+    are 'outdated', or 'interrupted' if they never finished.  Call it while no load is at work.
+    """
+    metadata = read_metadata(spark, target)
+    finished = [] if metadata is None else sorted(r.run_id for r in metadata.select("run_id").distinct().collect())
+    kept = finished[-keep:] if keep else []
+    read = {part for run in kept for part in [run, *base_run(spark, target, run).split(",")]}
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    stored = sorted(name[len("run="):] for name in (f.getPath().getName() for f in files) if name.startswith("run="))
+    rows = [(run, "outdated" if run in finished else "interrupted") for run in stored if run not in read]
+    return spark.createDataFrame(rows, "run_id string, reason string")
+
+
 def read_warehouse(spark: SparkSession, target: str, run_id: str | None = None) -> Warehouse:
     """The tables of a run (the newest finished one by default)."""
     run = run_id or latest_run(spark, target)

@@ -139,3 +139,17 @@ def test_only_one_of_two_loads_that_overlap_is_recorded(spark, scratch, monkeypa
     with pytest.raises(store.ConcurrentLoadError):
         wh.load_warehouse(spark, root, target, "FL")
     assert {r.key: r.value for r in store.current_metadata(spark, target).collect()}["state_filters"] == "NC"
+
+
+def test_unused_runs_are_those_that_no_kept_run_reads(spark, scratch, monkeypatch):
+    root = write_root(spark, f"{scratch}/root", raw_rows(spark, [dict()]))
+    target = f"{scratch}/wh"
+    first, second = (wh.load_warehouse(spark, root, target, "FL").run_id for _ in range(2))
+    wh.refresh_derived(spark, target)  # shares the tables of the second load
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "take_turn", lambda *turn: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.load_warehouse(spark, root, target, "FL")
+    unused = {r.run_id: r.reason for r in store.unused_runs(spark, target).collect()}
+    assert unused.pop(first) == "outdated" and list(unused.values()) == ["interrupted"]
+    assert {r.run_id for r in store.unused_runs(spark, target, keep=3).collect()} == set(unused)
