@@ -121,7 +121,7 @@ def write_in_order(documents: DataFrame, folder: str, tokenizer_path: str, lengt
         if out:
             close()
 
-    placed = (cut.join(firsts.select("task", "_first"), "task")
+    placed = (cut.join(F.broadcast(firsts.select("task", "_first")), "task")  # a row per task
               .withColumn("_place", place(F.col("_first") + F.col("number")))
               .withColumn("_file", F.floor(F.col("_place") / per_file))
               .select("_file", "_place", "tokens", "data"))
