@@ -41,7 +41,7 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
     content = F.coalesce(F.col(text), F.lit(""))
     with_words = F.filter(F.split(content, "\n", -1), lambda line: line.rlike(WORD))
     lines = F.transform(with_words, lambda line: F.struct(
-        F.xxhash64(F.lower(F.regexp_replace(F.trim(line), WHITE_SPACE, " "))).alias("line"),
+        F.xxhash64(F.lower(F.trim(F.regexp_replace(line, WHITE_SPACE, " ")))).alias("line"),
         F.regexp_count(line, F.lit(WORD)).alias("words")))
     frame = (documents
              .withColumn("_words", _once(F.regexp_extract_all(content, F.lit(WORD), F.lit(0))))

@@ -27,6 +27,8 @@ def test_measures_and_boilerplate(spark):
              own(1, 80) + "\r\n" + own(1, 80), own(2, 30000) + " end", own(3, 49), own(4, 50)]
     rows = [(i, t, "h1") for i, t in enumerate(texts)]
     rows += [(100 + i, f"{menu}\n{own(i, 10)}", "h1") for i in range(8)]  # mostly menu
+    # The same menu, with lines that begin and end by other white space.
+    rows += [(150 + i, f"\t{menu}\r\n{own(i, 10)}" if i % 2 else f"{menu}\n{own(i, 10)}", "h2") for i in range(8)]
     rows += [(200 + i, f"{menu.lower()} \n{own(i, 100)}", "h1") for i in range(8)]  # mostly own text
     rows += [(300 + i, f"{menu}\n{own(i, 10)}", None) for i in range(4)]  # rare on its host
     rows += [(400 + i, own("copy", 70), "h1") for i in range(30)] + [(400, own("copy", 70), "h1")] * 2
