@@ -6,8 +6,8 @@ are ordered rare ones first.  Two sets with similarity t then share a shingle am
 ruled out
 
 - by length: the smaller set must reach t times the larger one,
-- by position: what stands behind the shared shingle, and those before it that other sets have
-  too, bound the overlap,
+- by position: the overlap is bounded by what stands behind the shared shingle and by those before
+  it that other sets have too, and again by how many shingles the prefixes share,
 - by suffix: shingles are dealt into parts by hash, and parts of different size must differ.
 
 What is left is verified on the texts, each pair once.  To join a group of near copies, not
@@ -41,7 +41,7 @@ COMMON_WORDS = 1 << 18
 # Parts that a set's shingles are dealt into, and rounds in which each class tries one partner.
 PARTS, PARTNER_ROUNDS = 32, 2
 # Columns of the second class of a pair.
-OTHER = {"node": "b", "group": "other", "n": "m", "i": "j", "k": "l"}
+OTHER = {"node": "b", "group": "other", "n": "m", "i": "j", "k": "l", "parts": "parts_b"}
 SET = "_n long, _set_a long, _set_b long, _parts array<int>, _prefix array<long>"
 
 
@@ -117,13 +117,15 @@ def text_keys(text: str) -> list[Column]:
 
 
 def may_match(percent: int) -> Column:
-    """Length and positional filter for a shingle that stands at ``i`` of ``n`` and ``j`` of ``m``.
+    """Length, positional and suffix filter for a shingle that stands at ``i`` of ``n`` and ``j`` of ``m``.
 
     Before it stand ``k`` and ``l`` shingles that occur in other sets too."""
     n, m, i, j, k, l = (F.col(c) for c in "nmijkl")
     overlap = F.least(k, l) + F.least(n - i, m - j)
+    apart = F.aggregate(F.zip_with("parts", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
     return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
-            & (overlap * (100 + percent) >= (n + m) * percent))
+            & (overlap * (100 + percent) >= (n + m) * percent)
+            & ((n + m - apart) * (100 + percent) >= (n + m) * 2 * percent))
 
 
 def partners(shared: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -133,7 +135,7 @@ def partners(shared: DataFrame, percent: int, turn: int) -> DataFrame:
     partner that most of its shingles lead to.
     """
     order = F.xxhash64(F.lit(turn), "node") if turn else F.col("own")
-    first = F.max(F.struct(order.alias("at"), "node", "group", "n", "i", "k"))
+    first = F.max(F.struct(order.alias("at"), "node", "group", "n", "i", "k", "parts"))
     heads = shared.groupBy("shingle").agg(first.alias("h")).select(
         "shingle", *[F.col(f"h.{c}").alias(name) for c, name in OTHER.items()])
     votes = (shared.join(heads, "shingle").where(F.col("group") != F.col("other")).where(may_match(percent))
@@ -144,19 +146,12 @@ def partners(shared: DataFrame, percent: int, turn: int) -> DataFrame:
 def remaining_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """a and b: all pairs of classes of different groups that the filters leave."""
     other = shared.select("shingle", *[F.col(c).alias(name) for c, name in OTHER.items()])
-    return (shared.join(other, "shingle").where((F.col("group") < F.col("other")) & may_match(percent))
-            .select(F.col("node").alias("a"), "b").distinct())
-
-
-def suffix_filter(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose part sizes leave room for enough common shingles."""
-    sized = pairs
-    for side in "ab":
-        sized = sized.join(classes.select(F.col("node").alias(side), F.col("_n").alias(f"n_{side}"),
-                                          F.col("_parts").alias(f"parts_{side}")), side)
-    apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
-    both = F.col("n_a") + F.col("n_b")
-    return sized.where((both - apart) * (100 + percent) >= both * 2 * percent).select("a", "b")
+    met = (shared.join(other, "shingle").where((F.col("group") < F.col("other")) & may_match(percent))
+           .groupBy(F.col("node").alias("a"), "b", "n", "m").count())
+    # Common shingles stand in both prefixes, or behind the prefix that ends first.
+    behind = [F.ceil(F.col(size) * percent / 100) - 1 for size in "nm"]
+    overlap = F.col("count") + F.greatest(*behind)
+    return met.where(overlap * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
@@ -195,7 +190,8 @@ def similar_documents(documents: DataFrame, percent: int = 80, shingle_words: in
     twice = entries.groupBy("shingle").agg(F.count("*").alias("_count")).where("_count > 1").select("shingle")
     own = Window.partitionBy("node")
     shared = stored(entries.join(twice, "shingle").withColumns({
-        "k": F.row_number().over(own.orderBy("i")) - 1, "own": F.count("*").over(own)}), "shared-shingles")
+        "k": F.row_number().over(own.orderBy("i")) - 1, "own": F.count("*").over(own)})
+        .join(classes.select("node", F.col("_parts").alias("parts")), "node"), "shared-shingles")
     wanted = shared.select("node").distinct().join(classes.select("node", "_at.*"), "node")
     texts = stored(documents.select(*text_keys(text), F.col(text).alias("text")).join(wanted, ["_text_a", "_text_b"])
                    .groupBy("node").agg(F.first("text").alias("text")), "compared-texts")
@@ -207,7 +203,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, shingle_words: in
         last = turn == PARTNER_ROUNDS
         pairs = remaining_pairs(grouped, percent) if last else partners(grouped, percent, turn)
         new = pairs.join(tried, ["a", "b"], "left_anti").join(tried.toDF("b", "a"), ["a", "b"], "left_anti")
-        pairs = stored(suffix_filter(new, classes, percent), "candidate-pairs")
+        pairs = stored(new, "candidate-pairs")
         found = stored(verified(pairs, texts, percent, shingle_words), "similar-pairs")
         links, tried = links.unionByName(found), tried.unionByName(pairs)
         if not found.isEmpty():
