@@ -116,13 +116,19 @@ def look_up(index: pd.Index, values: np.ndarray, wanted: np.ndarray, default: fl
 
 
 def text_evidence(text: str | None, index: pd.Index, values: np.ndarray) -> tuple[float, float]:
-    """Evidence per letter of the whole text, and of its most toxic passage."""
-    total, letters, most = 0.0, 0, 0.0
+    """Evidence per letter of the whole text, and of its most toxic passage.
+
+    A text shorter than a passage is one passage; passages also cross the slices of a long text.
+    """
+    total, letters, most, before = 0.0, 0, 0.0, np.zeros(0)
     for keys in sequences(text):
-        sums = np.cumsum(look_up(index, values, keys))
-        total, letters = total + sums[-1], letters + len(sums)
-        if len(sums) > PASSAGE:
-            most = max(most, float((sums[PASSAGE:] - sums[:-PASSAGE]).max()) / PASSAGE)
+        found = look_up(index, values, keys)
+        total, letters = total + found.sum(), letters + len(found)
+        joined = np.concatenate([before, found])
+        sums = np.concatenate([[0.0], np.cumsum(joined)])
+        width = min(PASSAGE, len(joined))
+        most = max(most, float((sums[width:] - sums[:-width]).max()) / PASSAGE)
+        before = joined[-(PASSAGE - 1):]
     return total / max(letters, 1), most
 
 
