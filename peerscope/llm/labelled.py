@@ -6,19 +6,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.tables import stored
-
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, usable: Column,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, text and label (0 or 1) of the documents that have one and are ``usable``.
 
-    ``usable`` is a condition on ``key``; both sides are filtered by it before they meet.
+    ``usable`` is a condition on ``key``; both sides are filtered by it before they meet.  The
+    texts are read again at each use, which takes no disk.
     """
     known = (labels.select(F.col(key), F.col(label).cast("int").alias("label"))
              .where(usable & F.col("label").isin(0, 1)).distinct())
-    return stored(documents.select(F.col(key), F.col(text).alias("text")).where(usable)
-                  .join(known, key).select(key, "text", "label"), "labelled")
+    return (documents.select(F.col(key), F.col(text).alias("text")).where(usable)
+            .join(known, key).select(key, "text", "label"))
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
