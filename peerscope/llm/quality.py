@@ -40,7 +40,7 @@ SHAPES = bytes(97 if 97 <= c < 123 or c > 127 else 65 if 65 <= c < 91 else 48 if
 # Characters of a text that are turned to forms at a time.
 SLICE = 1 << 20
 # About so many words are summed at a time, and so many bytes of text make a block.
-WORDS_AT_ONCE, BLOCK_BYTES = 1 << 19, 8 << 20
+WORDS_AT_ONCE, BLOCK_BYTES = 1 << 19, 16 << 20
 SUMS = [f"v{i}" for i in range(SIZE)]
 
 
@@ -116,7 +116,10 @@ def neighbour_sums(words: np.ndarray, text: np.ndarray) -> pa.Table:
 
 
 def word_vectors(documents: DataFrame, text: str = "text") -> DataFrame:
-    """word (its hash) and the entries of its vector, from its neighbours in all documents."""
+    """word (its hash) and vector, from its neighbours in all documents.
+
+    Only a vector's direction is used, so its entries are stored as bytes, the largest as 127.
+    """
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, texts = [], 0, 0
         for batch in batches:
@@ -130,9 +133,17 @@ def word_vectors(documents: DataFrame, text: str = "text") -> DataFrame:
         if size:
             yield from neighbour_sums(*map(np.concatenate, zip(*held))).to_batches(10_000)
 
-    return stored(documents.select(hashed_words(text).alias("words"))
-                  .mapInArrow(neighbours, ", ".join(f"{name} long" for name in ["word", *SUMS]))
-                  .groupBy("word").agg(*[F.sum(name).alias(name) for name in SUMS]), "word-vectors")
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.column_stack([batch[name].to_numpy() for name in SUMS]).astype(float)
+            entries = np.rint(sums * 127 / np.maximum(np.abs(sums).max(axis=1, keepdims=True), 1)).astype(np.int8)
+            vectors = pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * SIZE, pa.array(entries.ravel()))
+            yield pa.RecordBatch.from_arrays([batch["word"], vectors], names=["word", "vector"])
+
+    summed = (documents.select(hashed_words(text).alias("words"))
+              .mapInArrow(neighbours, ", ".join(f"{name} long" for name in ["word", *SUMS]))
+              .groupBy("word").agg(*[F.sum(name).alias(name) for name in SUMS]))
+    return stored(summed.mapInArrow(as_bytes, "word long, vector array<tinyint>"), "word-vectors")
 
 
 def with_words(documents: DataFrame, vectors: DataFrame, key: str, text: str) -> DataFrame:
@@ -148,7 +159,8 @@ def with_words(documents: DataFrame, vectors: DataFrame, key: str, text: str) ->
 
     def pool(rows: pa.Table, known: pa.Table) -> pa.Table:
         index = pd.Index(known["word"].to_numpy())
-        table = np.column_stack([known[name].to_numpy().astype(np.float32) for name in SUMS])
+        entries = pa.chunked_array([c.flatten() for c in known["vector"].chunks], pa.int8())
+        table = entries.to_numpy().reshape(-1, SIZE).astype(np.float32)
         table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
         means = np.zeros((len(rows), SIZE))
         for i, words in enumerate(rows["_words"]):
