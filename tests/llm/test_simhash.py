@@ -1,10 +1,10 @@
 import itertools
 
 import numpy as np
+import pytest
 import xxhash
 
-from peerscope.llm import simhash
-from peerscope.llm.components import connected_components
+from peerscope.llm import components, simhash
 
 
 def plain_fingerprint(text):
@@ -68,9 +68,11 @@ def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_components_of_a_chain_and_a_star(spark):
+@pytest.mark.parametrize("few", [0, 20, 1000])  # links that one task may finish
+def test_components_of_a_chain_and_a_star(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_LINKS", few)
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     groups = {}
     for row in found:
         groups.setdefault(row.component, set()).add(row.node)
