@@ -1,8 +1,10 @@
 """Streaming ingest of landing files and continuous scoring.
 
 Each extract layout lands as Parquet files in its own folder; a file source per layout
-reads them in arrival order (modification time), one file per micro-batch.  Rows are
-standardized exactly as the batch job does.  Sinks are exactly-once: the file sink and
+reads them in arrival order (modification time).  A micro-batch takes the whole files that have
+landed, up to a number of bytes, so a backlog of many small files costs what its rows cost, not
+a round of planning, state and commits for every file.  Rows are standardized exactly as the
+batch job does.  Sinks are exactly-once: the file sink and
 ``foreachBatch`` writes are keyed by the micro-batch id, and the checkpoint records which
 files were consumed, so a stopped query resumes without losing or repeating a file.
 """
@@ -25,6 +27,10 @@ from peerscope.operators.star import HCPCS, NPI, PROVIDER_ATTRS
 from peerscope.sources.extracts import resolve_headers
 
 
+# Size of the files that one micro-batch takes from a landing folder; a larger file is taken alone.
+BATCH_BYTES = 1 << 30
+
+
 @dataclass(frozen=True)
 class LandingLayout:
     """A landing folder receiving files of one extract layout, and that layout's schema."""
@@ -35,12 +41,18 @@ class LandingLayout:
 
 
 def line_stream(spark: SparkSession, layouts: list[LandingLayout], codes: tuple[str, ...],
-                strict: bool = False, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame of standardized lines from every landing folder."""
+                strict: bool = False, files_per_batch: int | None = None,
+                bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame of standardized lines from every landing folder.
+
+    ``files_per_batch``, if given, limits a micro-batch instead of ``bytes_per_batch``.
+    """
+    limit = (("maxFilesPerTrigger", files_per_batch) if files_per_batch
+             else ("maxBytesPerTrigger", bytes_per_batch))
     stream = None
     for layout in layouts:
         raw = (spark.readStream.schema(layout.schema)
-               .option("maxFilesPerTrigger", files_per_batch).parquet(layout.folder))
+               .option(*limit).parquet(layout.folder))
         lines = standardize(resolve_headers(raw, layout.name), codes, strict)
         stream = lines if stream is None else stream.unionByName(lines)
     return stream

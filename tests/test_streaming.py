@@ -95,3 +95,24 @@ def test_markup_flags_stream_emits_each_flag_once_across_restarts(spark, scratch
     flags = spark.read.parquet(f"{scratch}/flags").collect()
     assert sorted((r.rndrg_npi, r.src_file, r.provider_markup_ratio) for r in flags) == \
         [("1000000099", "f1", 4.0), ("1000000099", "f2", 4.0)]
+
+
+def batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_visit_state_takes_a_backlog_of_small_files_in_one_batch(spark, scratch):
+    landing = f"{scratch}/landing/provider_service_raw"
+    for i, rows in enumerate(files(3)):
+        deliver(spark, rows, landing, i)
+    layouts = [st.LandingLayout("provider_service_raw", landing, raw_rows(spark, files(1)[0]).schema)]
+
+    def flagged(name, **limit):
+        lines = st.line_stream(spark, layouts, ("FL", "GA"), **limit)
+        st.start_em_state(lines, f"{scratch}/{name}", f"{scratch}/ck-{name}").awaitTermination()
+        return batches(f"{scratch}/ck-{name}"), sorted(map(tuple, st.current_upcoding(spark, f"{scratch}/{name}").collect()))
+
+    whole, found = flagged("whole")
+    assert whole == 1 and len(found) == 3
+    # A limit below the size of any file leaves a batch for each.
+    assert flagged("single", bytes_per_batch=1) == (3, found)
