@@ -116,3 +116,19 @@ def test_visit_state_takes_a_backlog_of_small_files_in_one_batch(spark, scratch)
     assert whole == 1 and len(found) == 3
     # A limit below the size of any file leaves a batch for each.
     assert flagged("single", bytes_per_batch=1) == (3, found)
+
+
+def test_markup_flags_join_the_stored_tables_once_for_a_backlog(spark, scratch):
+    landing = f"{scratch}/landing/provider_service_raw"
+    peers = [dict(npi=f"10000000{i:02d}", sub="200.50", alw="100.25", file="f0") for i in range(10)]
+    deliveries = [peers, *[[dict(npi="1000000001", sub="401.00", alw="100.25", file=f"f{i}")] for i in (1, 2, 3)]]
+    for i, rows in enumerate(deliveries):
+        deliver(spark, rows, landing, i)
+    stored = standardize(resolve_headers(raw_rows(spark, peers), "provider_service_raw"), ("FL", "GA"))
+    providers = star.dim_providers(stored)
+    layouts = [st.LandingLayout("provider_service_raw", landing, raw_rows(spark, peers).schema)]
+    st.start_markup_flags(st.line_stream(spark, layouts, ("FL", "GA")), providers,
+                          bm.benchmarks_by_provider(stored, providers), f"{scratch}/flags",
+                          f"{scratch}/checkpoint").awaitTermination()
+    assert sorted(r.src_file for r in spark.read.parquet(f"{scratch}/flags").collect()) == ["f1", "f2", "f3"]
+    assert batches(f"{scratch}/checkpoint") == 1
