@@ -70,8 +70,12 @@ def start_line_ingest(lines: DataFrame, sink: str, checkpoint: str,
 def markup_stream(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,
                   config: RuleConfig = RuleConfig()) -> DataFrame:
     """Flag lines as they arrive against a fixed provider dimension and benchmark table
-    (stream-static joins), with the line's source file."""
-    return rules.markup_flags(lines, providers, benchmarks, config, extra=("src_file",))
+    (stream-static joins), with the line's source file.
+
+    Providers are many, and a broadcast would send them all through the driver in every
+    micro-batch; so they are joined by a shuffle.
+    """
+    return rules.markup_flags(lines, providers.hint("merge"), benchmarks, config, extra=("src_file",))
 
 
 def start_markup_flags(lines: DataFrame, providers: DataFrame, benchmarks: DataFrame,

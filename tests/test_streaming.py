@@ -11,6 +11,7 @@ from peerscope.operators import rules, star
 from peerscope.operators.standardize import standardize
 from peerscope.sources.extracts import resolve_headers
 from peerscope.streaming import landing as st
+from test_plans import plan_text
 
 
 def deliver(spark, rows, folder, index):
@@ -132,3 +133,13 @@ def test_markup_flags_join_the_stored_tables_once_for_a_backlog(spark, scratch):
                           f"{scratch}/checkpoint").awaitTermination()
     assert sorted(r.src_file for r in spark.read.parquet(f"{scratch}/flags").collect()) == ["f1", "f2", "f3"]
     assert batches(f"{scratch}/checkpoint") == 1
+
+
+def test_stored_providers_are_not_sent_through_the_driver(spark, scratch):
+    stored = standardize(resolve_headers(raw_rows(spark, files(1)[0]), "provider_service_raw"), ("FL", "GA"), keep=("src_file",))
+    providers = star.dim_providers(stored)
+    providers.write.parquet(f"{scratch}/providers")
+    bm.benchmarks_by_provider(stored, providers).write.parquet(f"{scratch}/benchmarks")
+    plan = plan_text(st.markup_stream(stored, spark.read.parquet(f"{scratch}/providers"), spark.read.parquet(f"{scratch}/benchmarks")))
+    joins = [line for line in plan.split("\n\n")[0].splitlines() if "Join" in line]
+    assert ["SortMergeJoin" in line for line in joins] == [False, True]  # benchmarks are few
