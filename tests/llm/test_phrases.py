@@ -67,3 +67,13 @@ def test_counts_beyond_64_bits_when_multiplied(spark):
 
 def test_empty_table(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_stripes_hold_each_prefix_once():
+    text = "a b a  c\té b a b".encode()
+    first, last, _ = phrases.words(text, phrases.GAPS)
+    found = phrases.words_of(text, first, last)
+    assert found.to_pylist() == text.decode().split()
+    stripes = phrases.stripes_of("en", 2, found, phrases.np.array([0, 2, 1, 4]), phrases.np.array([2, 1, 1, 1])).to_pylist()
+    assert [(s["prefix"], s["next"], s["count"]) for s in stripes] == [
+        ("a", ["b", "c"], [2, 1]), ("b", ["a"], [1]), ("é", ["b"], [1])]
