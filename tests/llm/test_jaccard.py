@@ -46,3 +46,23 @@ def test_empty_table_and_rows_without_links(spark):
     frame = spark.createDataFrame([(1, "a b c d e f"), (2, "g h i j k l")], "doc_id long, text string")
     assert sorted(map(tuple, jaccard.similar_documents(frame).collect())) == [(1, 2, 1), (2, 2, 2)]
     assert jaccard.similar_documents(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("length, changes", [(400, 5), (1500, 16)])
+def test_near_copies_below_the_limit_are_ruled_out_unread(spark, monkeypatch, length, changes):
+    rng, compared, verified = random.Random(1), [], jaccard.verified
+    rows = []
+    for copy in range(30):
+        words = [f"w{i}" for i in range(length)]
+        for place in rng.sample(range(0, length, 3), changes):
+            words[place] = f"new{copy}x{place}"
+        rows.append((copy, " ".join(words)))
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "verified", counted)
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 90, 3).collect()
+    assert sorted(map(tuple, found)) == plain_groups(rows, 90, 3)
+    assert sum(compared) <= len(rows)  # of 435 pairs
