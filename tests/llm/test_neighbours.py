@@ -45,3 +45,14 @@ def test_recall_with_parts(spark, monkeypatch):
     assert found.keys() == expected.keys() and all(len(f) == 20 for f in found.values())
     hits = sum(len(dict(found[q]).keys() & dict(expected[q]).keys()) for q in expected)
     assert hits >= 0.9 * 20 * len(expected)
+
+
+def test_further_parts_give_only_rows_that_may_be_among_the_nearest():
+    rng = np.random.default_rng(4)
+    rows = neighbours.pd.DataFrame({"one": range(500), "vector": list(rng.normal(size=(500, 8)))})
+    queries = rows[:5].assign(least=-np.inf)
+    free = neighbours.nearest_in_block(queries, rows, 20)
+    least = free.groupby("query")["score"].nth(4).to_numpy()  # the fifth best of each
+    bound = neighbours.nearest_in_block(queries.assign(least=least), rows, 20)
+    assert len(free) == 100 and len(bound) == 25
+    assert bound["row"].tolist() == free.groupby("query").head(5)["row"].tolist()
